@@ -6,6 +6,8 @@ and pushes filters into the scans; nothing is collected here.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import assortment as A
@@ -16,8 +18,13 @@ from cartlens.operators import model as M
 from cartlens.operators import quality as Q
 from cartlens.operators import repurchase as R
 from cartlens.operators import usage as L
+from cartlens.operators.cooccurrence import co_purchase_long
+from cartlens.plans import sinks as W
+from cartlens.session import checkpoint_root
+from cartlens.sources import contract as X
 from cartlens.sources import schemas as S
 from cartlens.sources.tables import read_staging, read_table
+from cartlens.streaming import jobs as ST
 
 
 def load_model(spark: SparkSession, data_dir: str) -> M.Model:
@@ -248,7 +255,6 @@ def department_day_matrix(spark, data_dir):
 
 
 def co_purchase_matrix(spark, data_dir):
-    from cartlens.operators.cooccurrence import co_purchase_long
     return co_purchase_long(_fact(spark, data_dir), "department")
 
 
@@ -267,3 +273,68 @@ def recent_successful_runs(spark, data_dir):
 
 def usage_by_resource(spark, data_dir):
     return L.usage_by_resource(read_table(spark, data_dir, "credit_metering", S.CREDIT_METERING))
+
+
+# Stored outputs and streams. Each job keeps its tables and progress in a folder under the
+# session's shared checkpoint folder, keyed by the input folder, so a rerun replaces or resumes
+# the same tables.
+
+
+def work_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/cartlens/{job}/{key}"
+
+
+def materialize_model(spark, data_dir):
+    stored = W.materialize_model(load_model(spark, data_dir), work_dir(spark, "model", data_dir))
+    return Q.row_counts(stored)
+
+
+def clustered_fact_write(spark, data_dir):
+    stored = W.clustered_fact_write(_fact(spark, data_dir),
+                                    work_dir(spark, "clustered_fact", data_dir))
+    return W.clustered_partition_counts(stored)
+
+
+def csv_export_bundle(spark, data_dir):
+    return W.csv_export_bundle(load_model(spark, data_dir), work_dir(spark, "exports", data_dir))
+
+
+def gated_build(spark, data_dir):
+    root = work_dir(spark, "gated_build", data_dir)
+    return W.gated_build(load_model(spark, data_dir), f"{root}/model", f"{root}/exports").report
+
+
+def publish_reporting_views(spark, data_dir):
+    return W.publish_reporting_views(load_model(spark, data_dir))
+
+
+def enforce_contract(spark, data_dir):
+    s = read_staging(spark, data_dir)
+    tables = {"basket_orders": s.orders, "order_lines_prior": s.prior, "order_lines_train": s.train,
+              "products": s.products, "aisles": s.aisles, "departments": s.departments}
+    return X.enforce_contract(tables, work_dir(spark, "contract", data_dir))
+
+
+def stream_order_ingest_dedup(spark, data_dir):
+    root = work_dir(spark, "order_ingest", data_dir)
+    stream = ST.table_stream(spark, data_dir, "basket_orders", S.ORDERS)
+    ST.stream_order_ingest_dedup(stream, f"{root}/orders", f"{root}/_progress")
+    return spark.read.parquet(f"{root}/orders")
+
+
+def stream_department_kpis(spark, data_dir):
+    root = work_dir(spark, "department_kpis", data_dir)
+    s = read_staging(spark, data_dir)
+    prior = ST.table_stream(spark, data_dir, "order_lines_prior", S.ORDER_LINES)
+    train = ST.table_stream(spark, data_dir, "order_lines_train", S.ORDER_LINES)
+    ST.stream_department_kpis(prior, train, s.orders, s.products, s.aisles, s.departments,
+                              f"{root}/result", f"{root}/_progress")
+    return ST.department_kpis_result(spark, f"{root}/result")
+
+
+def hourly_run_stats_stream(spark, data_dir):
+    root = work_dir(spark, "hourly_runs", data_dir)
+    stream = ST.table_stream(spark, data_dir, "run_log", S.RUN_LOG)
+    ST.hourly_run_stats_stream(stream, f"{root}/result", f"{root}/_progress")
+    return spark.read.parquet(f"{root}/result").orderBy("window_start")
