@@ -51,7 +51,7 @@ def enforce_contract(tables: dict[str, DataFrame], target: str) -> DataFrame:
             "outcome", F.when(F.col("failed_rule").isNull(), "kept").otherwise("rejected"))
         path = f"{root}/{name}"
         judged.write.mode("overwrite").partitionBy("outcome").parquet(path)
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(judged.schema).parquet(path)
         parts.append(stored.agg(
             F.lit(name).alias("tbl"),
             F.count_if(F.col("outcome") == "kept").alias("rows_kept"),

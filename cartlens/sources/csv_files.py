@@ -68,7 +68,7 @@ def csv_typed_scan(spark: SparkSession, root: str, target: str) -> DataFrame:
         else:
             df = spark.createDataFrame([], schema)
         df.write.mode("overwrite").parquet(f"{out}/{table}")
-        stored = spark.read.parquet(f"{out}/{table}")
+        stored = spark.read.schema(schema).parquet(f"{out}/{table}")
         parts.append(stored.agg(F.lit(table).alias("tbl"), F.count(F.lit(1)).alias("n")))
     return reduce(DataFrame.unionByName, parts)
 
@@ -135,7 +135,7 @@ def _load(spark: SparkSession, root: str, target: str, contract: bool) -> dict[s
         parsed = parsed.withColumn(
             "outcome", F.when(F.col("reject_reason").isNull(), "loaded").otherwise("rejected"))
         parsed.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/{table}")
-        stored[table] = spark.read.parquet(f"{out}/{table}")
+        stored[table] = spark.read.schema(parsed.schema).parquet(f"{out}/{table}")
     return stored
 
 
@@ -171,5 +171,13 @@ def cloud_stage_load(spark: SparkSession, root: str, target: str) -> DataFrame:
 def raw_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The loaded rows of the six raw tables written by :func:`cloud_stage_load`."""
     out = target.rstrip("/")
-    return {table: loaded_table(spark.read.parquet(f"{out}/{table}"), schema)
+    return {table: loaded_table(spark.read.schema(stored_schema(schema)).parquet(f"{out}/{table}"), schema)
             for table, (_, schema) in STAGING_FILES.items()}
+
+
+def stored_schema(schema: T.StructType) -> T.StructType:
+    """Schema of a stored staging table: the declared columns plus load bookkeeping."""
+    return T.StructType([T.StructField("file_name", T.StringType()), *schema.fields,
+                         T.StructField("raw_line", T.StringType()),
+                         T.StructField("reject_reason", T.StringType()),
+                         T.StructField("outcome", T.StringType())])

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from cartlens.operators.model import FACT_COLUMNS, LINE_COLUMNS, dim_product
 from cartlens.sources import schemas as S
-from cartlens.sources.csv_files import CORRUPT, _text_schema, parse_delivery, _relative_name
+from cartlens.sources.csv_files import (CORRUPT, _relative_name, _text_schema, parse_delivery,
+                                       stored_schema)
 
 
 def _run(writer, available_now: bool = True):
@@ -62,16 +63,11 @@ def loaded_file_counts(spark: SparkSession, target: str) -> DataFrame:
     """Per loaded file: accepted and rejected lines, read from the committed raw tables."""
     out = target.rstrip("/")
     parts = []
-    for table in S.STAGING_FILES:
-        try:
-            stored = spark.read.parquet(f"{out}/{table}")
-        except Exception:  # no file of this kind was delivered yet
-            continue
+    for table, (_, schema) in S.STAGING_FILES.items():
+        stored = spark.read.schema(stored_schema(schema)).parquet(f"{out}/{table}")
         parts.append(stored.groupBy("file_name").agg(
             F.count_if(F.col("outcome") == "loaded").alias("rows_loaded"),
             F.count_if(F.col("outcome") == "rejected").alias("rows_rejected")))
-    if not parts:
-        return spark.createDataFrame([], "file_name string, rows_loaded bigint, rows_rejected bigint")
     return reduce(DataFrame.unionByName, parts).orderBy("file_name")
 
 
