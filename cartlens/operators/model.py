@@ -1,11 +1,12 @@
 """Star schema: product, time and customer dimensions around a wide basket-line fact.
 
-The fact is built with one shuffle join on ``order_id``; the product dimension is small
-(it grows with the catalogue, not with sales) and is joined first, so Spark broadcasts it when
-its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a
-sort-merge join otherwise. The fact therefore comes out hash-partitioned by ``order_id``, and
-every later aggregation keyed by order (basket sizes, per-order department sets, customer
-rollups) runs on it without another shuffle.
+The fact is built with one shuffle join on ``order_id``. The product dimension grows with the
+catalogue, not with sales: it is joined first and broadcast when the catalogue's row count is
+under :data:`MAX_BROADCAST_PRODUCTS`, with a shuffle join beyond that. (Without statistics
+Spark's estimate of a three-way dimension join is far too large, so left alone it would rather
+broadcast the line table.) The fact comes out hash-partitioned by ``order_id``, and every later
+aggregation keyed by order (basket sizes, per-order department sets, customer rollups) runs on
+it without another shuffle.
 """
 
 from __future__ import annotations
@@ -55,18 +56,28 @@ def order_lines_union(prior: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def fact_order_lines(lines: DataFrame, orders: DataFrame, products_dim: DataFrame) -> DataFrame:
+# Largest catalogue (product rows) broadcast to every task when building the fact; beyond it the
+# product join falls back to a shuffle join.
+MAX_BROADCAST_PRODUCTS = 2_000_000
+
+
+def fact_order_lines(lines: DataFrame, orders: DataFrame, products_dim: DataFrame,
+                     broadcast_products: bool = True) -> DataFrame:
     """Each line joined to every order row with its id and to its known product.
 
     Lines without a matching order or product drop out; a line whose order id is delivered k
-    times yields k rows. The product join comes first so the small dimension is broadcast and
-    unmatched lines are removed before the shuffle on ``order_id``.
+    times yields k rows. The product dimension is broadcast (when ``broadcast_products``, which
+    callers decide from the catalogue's row count) and joined first, so unmatched lines are
+    removed before the order join. The order join is a shuffle (sort-merge) join on
+    ``order_id``: both sides grow with the data, and the fact comes out hash-partitioned by
+    order, which every per-order rollup downstream reuses without another shuffle.
     """
     order_cols = orders.select("order_id", "user_id", "order_number", "order_dow",
                                "order_hour_of_day", "days_since_prior_order")
+    dim = F.broadcast(products_dim) if broadcast_products else products_dim
     return (
-        lines.join(products_dim, "product_id")
-        .join(order_cols, "order_id")
+        lines.join(dim, "product_id")
+        .join(order_cols.hint("merge"), "order_id")
         .select(*FACT_COLUMNS)
     )
 
@@ -146,7 +157,8 @@ class Model:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact_order_lines(self.lines, self.staging.orders, self.dim_product)
+        small = self.staging.products.count() <= MAX_BROADCAST_PRODUCTS
+        return fact_order_lines(self.lines, self.staging.orders, self.dim_product, small)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
