@@ -345,6 +345,19 @@ _BODIES = {
         ORDER BY start_time DESC, run_id LIMIT 10""",
 }
 
+_BODIES["weekday_orders_monday_first"] = _BODIES["kpi_by_dow"]
+_BODIES["basket_size_head"] = _BODIES["kpi_basket_distribution"] + " LIMIT 20"
+_BODIES["top_products_bi"] = _BODIES["kpi_top_products"].replace("LIMIT 30", "LIMIT 20")
+_BODIES["cross_selling_pair_labels"] = (
+    "SELECT dept_a || ' + ' || dept_b AS pair, co_orders, pct_baskets FROM ("
+    + _BODIES["assortment_cross_selling"].replace("LIMIT 15", "LIMIT 10") + ")")
+_BODIES["second_order_rate"] = """SELECT CAST(count(*) FILTER (WHERE k = 0) AS BIGINT) AS customers,
+    CAST(count(*) FILTER (WHERE k = 1) AS BIGINT) AS second_order_customers,
+    CAST(count(*) FILTER (WHERE k = 1) AS DOUBLE) / CAST(nullif(count(*) FILTER (WHERE k = 0), 0) AS DOUBLE) AS second_order_rate
+    FROM (SELECT DISTINCT o.user_id, o.order_number - m.first_number AS k
+          FROM basket_orders o JOIN (SELECT user_id, min(order_number) AS first_number FROM basket_orders
+                                     WHERE user_id IS NOT NULL GROUP BY user_id) m ON o.user_id = m.user_id)"""
+
 # Reports whose SQL reads the model views defined above.
 REFERENCE_SQL: dict[str, str] = {
     name: (body if name.startswith("recent_") else MODEL + body) for name, body in _BODIES.items()

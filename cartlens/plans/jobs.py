@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.operators import assortment as A
 from cartlens.operators import customers as C
@@ -338,3 +339,35 @@ def hourly_run_stats_stream(spark, data_dir):
     stream = ST.table_stream(spark, data_dir, "run_log", S.RUN_LOG)
     ST.hourly_run_stats_stream(stream, f"{root}/result", f"{root}/_progress")
     return spark.read.parquet(f"{root}/result").orderBy("window_start")
+
+
+# Report variants used by the charts and the BI guide.
+def weekday_orders_monday_first(spark, data_dir):
+    """Orders, items and basket size per weekday, in a week that starts on Monday."""
+    return K.kpi_by_dow(_fact(spark, data_dir), week_start=1)
+
+
+def department_reorder_top12(spark, data_dir):
+    """The reorder benchmark over the twelve departments with the most items."""
+    return R.department_reorder_benchmark(_fact(spark, data_dir), top_n=12)
+
+
+def basket_size_head(spark, data_dir, n: int = 20):
+    """The ``n`` smallest basket sizes with their share of all orders (shares not rescaled)."""
+    return K.kpi_basket_distribution(_fact(spark, data_dir)).limit(n)
+
+
+def cross_selling_pair_labels(spark, data_dir, n: int = 10):
+    """The ``n`` department pairs most often bought together, each as one ``a + b`` label."""
+    pairs = A.assortment_cross_selling(_fact(spark, data_dir), n=n)
+    return pairs.select(F.concat_ws(" + ", "dept_a", "dept_b").alias("pair"), "co_orders", "pct_baskets")
+
+
+def top_products_bi(spark, data_dir):
+    """The twenty most sold product names, as the BI top-products visual shows them."""
+    return K.kpi_top_products(_fact(spark, data_dir), 20)
+
+
+def second_order_rate(spark, data_dir):
+    """Share of customers who come back for a second order."""
+    return C.second_order_rate(read_staging(spark, data_dir).orders)
