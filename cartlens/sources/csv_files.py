@@ -7,17 +7,18 @@ Three loaders share one layout (``<root>/<drop>/<file>``):
 * :func:`csv_tolerant_load` keeps the lines that parse and sets the others aside as rejects;
 * :func:`cloud_stage_load` also applies the load contract (required columns, maximum lengths).
 
-The tolerant loaders let the CSV reader split fields (quotes, doubled quotes, field counts) but
-read every field as text, then type each value with explicit rules: an empty field or ``NULL``
-is NULL, integers are an optional sign and digits, and a non-NULL value that does not convert
-rejects the line. Everything is a column expression, so parsing runs inside the scan.
+The tolerant loaders read the files as numbered text lines, split each line into text fields
+with the CSV parser (quotes, doubled quotes, field counts), then type each value with explicit
+rules: an empty field or ``NULL`` is NULL, integers are an optional sign and digits, and a
+non-NULL value that does not convert rejects the line. Rejects keep file, line number, reason
+and raw text. Everything is a column expression, so parsing runs inside the scan.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,18 +89,51 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
     return raw.try_cast(dtype)
 
 
-def read_delivery_text(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
-    """Data lines of delivered files as text fields plus the corrupt-line column (set when the
-    field count is wrong) and ``file_name`` (``drop/file.csv``)."""
-    return (
-        spark.read.schema(_text_schema(schema))
-        .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .csv(files)
-        .select("*", _relative_name(F.col("_metadata.file_path")).alias("file_name"))
+def read_delivery_lines(spark: SparkSession, files) -> DataFrame:
+    """Every line of the delivered files as ``file_name, line_no, line``, line numbers from 1.
+
+    Lines are read as text (a trailing carriage return is dropped). A file may be split into
+    several blocks read by different tasks; within a task a block's lines arrive in order, so a
+    line's number is its position in its block plus the number of lines in the file's earlier
+    blocks. Block line counts form a small table (one row per block), broadcast back.
+    """
+    text = spark.read.text(files).select(
+        F.col("value").alias("line"),
+        _relative_name(F.col("_metadata.file_path")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+    )
+    return number_lines(text)
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Add ``line_no`` to rows of (``file_name``, ``block``, ``pos``, ``line``) text."""
+    blocks = text.groupBy("file_name", "block").agg(
+        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "block", "first_pos",
+                           F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return text.join(F.broadcast(blocks), ["file_name", "block"]).select(
+        "file_name",
+        (F.col("before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
+        "line",
     )
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Lines after the header (line 1), blank lines left out."""
+    return lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
+
+
+def split_fields(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Split each line into text fields (comma separated, ``"`` quotes with ``""`` inside);
+    ``_corrupt_line`` holds the line when its field count differs from the header's."""
+    parsed = F.from_csv(F.col("line"), _text_schema(schema).simpleString(),
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "escape": '"'})
+    return lines.select("file_name", "line_no", "line", parsed.alias("f")).select(
+        "file_name", "line_no", "line", "f.*")
+
+
 def parse_delivery(text: DataFrame, schema: T.StructType, contract: bool = False) -> DataFrame:
     """Type the text fields. Adds ``reject_reason`` (NULL for loaded lines): ``field_count``,
     ``type:<col>`` or, with ``contract``, the first broken load-contract rule."""
@@ -109,11 +143,9 @@ def parse_delivery(text: DataFrame, schema: T.StructType, contract: bool = False
     for f in schema.fields:
         reason = reason.when(nulled[f.name].isNotNull() & typed[f.name].isNull(), f"type:{f.name}")
     out = text.select(
-        "file_name",
+        "file_name", "line_no",
         *[typed[f.name].alias(f.name) for f in schema.fields],
-        F.coalesce(F.col(CORRUPT),
-                   F.concat_ws(",", *[F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields])
-                   ).alias("raw_line"),
+        F.col("line").alias("raw_line"),
         reason.alias("reject_reason"),
     )
     if contract:
@@ -131,7 +163,8 @@ def _load(spark: SparkSession, root: str, target: str, contract: bool) -> dict[s
         files = delivered_files(spark, root, base)
         if not files:
             continue
-        parsed = parse_delivery(read_delivery_text(spark, files, schema), schema, contract)
+        fields = split_fields(data_lines(read_delivery_lines(spark, files)), schema)
+        parsed = parse_delivery(fields, schema, contract)
         parsed = parsed.withColumn(
             "outcome", F.when(F.col("reject_reason").isNull(), "loaded").otherwise("rejected"))
         parsed.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/{table}")
@@ -177,7 +210,8 @@ def raw_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 def stored_schema(schema: T.StructType) -> T.StructType:
     """Schema of a stored staging table: the declared columns plus load bookkeeping."""
-    return T.StructType([T.StructField("file_name", T.StringType()), *schema.fields,
+    return T.StructType([T.StructField("file_name", T.StringType()),
+                         T.StructField("line_no", T.LongType()), *schema.fields,
                          T.StructField("raw_line", T.StringType()),
                          T.StructField("reject_reason", T.StringType()),
                          T.StructField("outcome", T.StringType())])

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from cartlens.operators.model import FACT_COLUMNS, LINE_COLUMNS, dim_product
 from cartlens.sources import schemas as S
-from cartlens.sources.csv_files import (CORRUPT, _relative_name, _text_schema, parse_delivery,
-                                       stored_schema)
+from cartlens.sources.csv_files import (_relative_name, data_lines, number_lines, parse_delivery,
+                                       split_fields, stored_schema)
 
 
 def _run(writer, available_now: bool = True):
@@ -33,29 +33,39 @@ def _run(writer, available_now: bool = True):
 
 # Incremental copy of delivered files ----------------------------------------------------------
 
+def _copy_batch(target: str, schema: T.StructType):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        numbered = number_lines(batch.withColumn("pos", F.monotonically_increasing_id()))
+        parsed = parse_delivery(split_fields(data_lines(numbered), schema), schema, contract=True)
+        parsed = parsed.withColumn(
+            "outcome", F.when(F.col("reject_reason").isNull(), "loaded").otherwise("rejected"))
+        (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name", "outcome").parquet(target))
+    return write
+
+
 def stage_copy_incremental(spark: SparkSession, root: str, target: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Load every delivered file not loaded before into the raw tables under ``target``.
 
-    The file stream source records each file it has read in the checkpoint, and the file sink
-    commits each micro-batch (whole files) atomically, so reruns and restarts load each file's
-    lines exactly once. Lines follow the cloud load rules (types, required columns, lengths).
-    Returns ``file_name, rows_loaded, rows_rejected`` over every file loaded so far.
+    The file stream source records each file it has handed out in the checkpoint, so reruns and
+    restarts only see new files, and a micro-batch always holds whole files. Each batch numbers
+    its lines, applies the cloud load rules (types, required columns, lengths) and replaces the
+    folders of exactly the files it holds (dynamic partition overwrite), so a batch replayed
+    after a stop rewrites the same files instead of adding them twice. Returns
+    ``file_name, rows_loaded, rows_rejected`` over every file loaded so far.
     """
     out, ck = target.rstrip("/"), checkpoint.rstrip("/")
     for table, (base, schema) in S.STAGING_FILES.items():
-        reader = (spark.readStream.schema(_text_schema(schema))
-                  .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-                  .option("columnNameOfCorruptRecord", CORRUPT)
-                  .option("pathGlobFilter", f"{base}*"))
+        reader = spark.readStream.option("pathGlobFilter", f"{base}*")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        text = reader.csv(f"{root.rstrip('/')}/*/").select(
-            "*", _relative_name(F.col("_metadata.file_path")).alias("file_name"))
-        parsed = parse_delivery(text, schema, contract=True).withColumn(
-            "outcome", F.when(F.col("reject_reason").isNull(), "loaded").otherwise("rejected"))
-        _run(parsed.writeStream.format("parquet").partitionBy("outcome")
-             .option("checkpointLocation", f"{ck}/{table}").option("path", f"{out}/{table}"))
+        text = reader.text(f"{root.rstrip('/')}/*/").select(
+            F.col("value").alias("line"),
+            _relative_name(F.col("_metadata.file_path")).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"))
+        _run(text.writeStream.foreachBatch(_copy_batch(f"{out}/{table}", schema))
+             .option("checkpointLocation", f"{ck}/{table}"))
     return loaded_file_counts(spark, target)
 
 

@@ -232,3 +232,28 @@ def test_department_stream_matches_batch(spark, sf001, scratch):
     exp = sorted(tuple(r) for r in fact.groupBy("department").agg(
         F.count("*"), F.count_distinct("order_id"), F.count_if(F.col("reordered") == 1)).collect())
     assert got == exp
+
+
+def test_rejects_keep_line_numbers(spark, scratch):
+    write_drops(f"{scratch}/in", {"drop_a": DROP_A})
+    csv_files.csv_tolerant_load(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    rejects = spark.read.parquet(f"{scratch}/out/stg_orders").where("outcome = 'rejected'")
+    got = {(r.file_name, r.line_no, r.reject_reason) for r in rejects.collect()}
+    assert got == {("drop_a/orders.csv", 5, "type:order_id"), ("drop_a/orders.csv", 6, "field_count"),
+                   ("drop_a/orders.csv", 8, "field_count")}
+
+
+def test_line_numbers_across_blocks(spark, scratch):
+    os.makedirs(f"{scratch}/d/drop_x")
+    lines = [f"{i},{'x' * (i % 13)}" for i in range(1, 2001)]
+    with open(f"{scratch}/d/drop_x/aisles.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        numbered = csv_files.read_delivery_lines(spark, [f"{scratch}/d/drop_x/aisles.csv"])
+        assert numbered.count() == 2000
+        got = sorted((r.line_no, r.line) for r in numbered.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(lines, start=1))
