@@ -281,9 +281,14 @@ def usage_by_resource(spark, data_dir):
 # the same tables.
 
 
+# Layout version of the job folders: a new layout never resumes state written by an older one.
+LAYOUT_VERSION = 2
+
+
 def work_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The job's folder under the shared checkpoint folder, stable for one input folder."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/cartlens/{job}/{key}"
+    return f"{checkpoint_root(spark)}/cartlens/v{LAYOUT_VERSION}/{job}/{key}"
 
 
 def materialize_model(spark, data_dir):
