@@ -2,10 +2,10 @@
 
 Most measures count distinct orders. Because the fact is partitioned by ``order_id``, each
 report first rolls lines up to one row per (group, order) where the fact already sits, with no
-shuffle; a distinct order count is then a plain row count, and the second aggregation shuffles
-only map-side partial sums. Distinct products or buyers use a two-level aggregation
-(:func:`cartlens.functions.keys.distinct_count`) so that a very popular product or department
-is spread over many tasks.
+shuffle; a distinct order count is then a plain row count, and the next aggregation shuffles
+only map-side partial sums. Distinct products or buyers add one level keyed by (group, value),
+so a very popular product or department is spread over many tasks, and every report reads the
+fact once (see :func:`group_rollup`).
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.bands import day_name, time_slot
-from cartlens.functions.keys import distinct_count, join_on_keys
 from cartlens.functions.ratios import exact_sum, percent, rounded_ratio
 
 
@@ -26,22 +25,48 @@ def order_rollup(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``r_sum`` adds the non-NULL flags (a 2 adds 2), ``r_n`` counts them and ``r_ones`` counts
     flags equal to 1.
     """
-    return fact.groupBy(*keys, "order_id").agg(
+    return fact.groupBy(*keys, "order_id").agg(*_line_sums())
+
+
+def _line_sums():
+    return [
         F.count(F.lit(1)).alias("n"),
         F.sum("reordered").alias("r_sum"),
         F.count("reordered").alias("r_n"),
         F.count_if(F.col("reordered") == 1).alias("r_ones"),
-    )
+    ]
+
 
+def _merged_sums():
+    return [F.sum("n").alias("items"), F.sum("r_sum").alias("r_sum"),
+            F.sum("r_n").alias("r_n"), F.sum("r_ones").alias("r_ones")]
 
-def group_rollup(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``orders`` (distinct order ids), ``items`` (rows) and the flag sums."""
-    return order_rollup(fact, keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("n").alias("items"),
+
+def group_rollup(fact: DataFrame, keys: Sequence[str], per: str | None = None,
+                 per_name: str = "distinct") -> DataFrame:
+    """Per group: ``orders`` (distinct order ids), ``items`` (rows), the flag sums and, with
+    ``per``, ``per_name``: the number of distinct non-NULL values of that column.
+
+    One pass over the fact. Lines are first rolled up per (keys, order_id[, per]) where the
+    order-partitioned fact sits, with no shuffle; a row-number flag marks one row per
+    (keys, order_id) so orders are counted once. With ``per`` the rows are then combined per
+    (keys, per), a shuffle spread over every value of ``per`` so a hot group is shared by many
+    tasks, and finally per group, where only map-side partial sums move.
+    """
+    if per is None:
+        return order_rollup(fact, keys).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("orders"), *_merged_sums())
+    per_order = fact.groupBy(*keys, "order_id", per).agg(*_line_sums())
+    first = F.row_number().over(Window.partitionBy(*keys, "order_id").orderBy(per)) == 1
+    per_value = per_order.withColumn("first", first.cast("long")).groupBy(*keys, per).agg(
+        F.sum("first").alias("orders"), *_merged_sums())
+    return per_value.groupBy(*keys).agg(
+        F.sum("orders").alias("orders"),
+        F.sum("items").alias("items"),
         F.sum("r_sum").alias("r_sum"),
         F.sum("r_n").alias("r_n"),
         F.sum("r_ones").alias("r_ones"),
+        F.count(per).alias(per_name),
     )
 
 
@@ -75,9 +100,7 @@ def kpi_global(fact: DataFrame) -> DataFrame:
 
 def kpi_by_department(fact: DataFrame) -> DataFrame:
     """Per department: orders, items, share of items, reorder rate, products, items per product."""
-    groups = group_rollup(fact, ["department"])
-    products = distinct_count(fact, ["department"], "product_id", "distinct_products")
-    out = join_on_keys(groups, products, ["department"])
+    out = group_rollup(fact, ["department"], "product_id", "distinct_products")
     total = F.sum("items").over(Window.partitionBy())
     return out.select(
         "department",
@@ -93,9 +116,7 @@ def kpi_by_department(fact: DataFrame) -> DataFrame:
 def kpi_by_aisle(fact: DataFrame) -> DataFrame:
     """Per (department, aisle): orders, items, reorder rate and distinct products."""
     keys = ["department", "aisle"]
-    groups = group_rollup(fact, keys)
-    products = distinct_count(fact, keys, "product_id", "distinct_products")
-    return join_on_keys(groups, products, keys).select(
+    return group_rollup(fact, keys, "product_id", "distinct_products").select(
         "department", "aisle", "orders",
         F.col("items").alias("items_sold"),
         percent("r_sum", "r_n", 1).alias("reorder_rate_pct"),
@@ -109,9 +130,7 @@ PRODUCT_KEYS = ["product_name", "department", "aisle"]
 
 def kpi_top_products(fact: DataFrame, n: int = 30) -> DataFrame:
     """The ``n`` product names (within department and aisle) with the most lines."""
-    groups = group_rollup(fact, PRODUCT_KEYS)
-    buyers = distinct_count(fact, PRODUCT_KEYS, "user_id", "unique_buyers")
-    out = join_on_keys(groups, buyers, PRODUCT_KEYS).select(
+    out = group_rollup(fact, PRODUCT_KEYS, "user_id", "unique_buyers").select(
         *PRODUCT_KEYS, "orders",
         F.col("items").alias("items_sold"),
         percent("r_sum", "r_n", 1).alias("reorder_rate_pct"),

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.bands import day_name, time_slot
-from cartlens.functions.keys import distinct_count, join_on_keys
 from cartlens.sources.tables import Staging
 
 FACT_COLUMNS = (
@@ -91,10 +90,13 @@ def dim_customer(fact: DataFrame) -> DataFrame:
     """Per customer (NULL is one customer): orders, lines, line-weighted basket size and gap,
     last order number, reorder rate and number of departments bought from. Unrounded.
 
-    The per-(order, customer) rollup runs where the fact already sits (partitioned by order),
-    then one shuffle of those much smaller rows builds the customer rows.
+    One pass over the fact. Lines are rolled up per (order, customer, department) where the
+    order-partitioned fact sits; two windows over each order (no shuffle) add the basket size
+    and flag one row per (order, customer). The rows are then combined per (customer,
+    department), a shuffle spread over departments as well, and finally per customer, where a
+    customer's departments are counted and only map-side partial sums move.
     """
-    per_order_user = fact.groupBy("order_id", "user_id").agg(
+    per_order = fact.groupBy("order_id", "user_id", "department_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("days_since_prior_order").alias("gap_sum"),
         F.count("days_since_prior_order").alias("gap_n"),
@@ -102,20 +104,34 @@ def dim_customer(fact: DataFrame) -> DataFrame:
         F.count("reordered").alias("r_n"),
         F.max("order_number").alias("max_on"),
     )
-    per_order_user = per_order_user.withColumn(
-        "s", F.sum("n").over(Window.partitionBy("order_id")))
-    customers = per_order_user.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("n").alias("total_items"),
+    first = F.row_number().over(Window.partitionBy("order_id", "user_id").orderBy("department_id")) == 1
+    per_order = per_order.select(
+        "*",
+        F.sum("n").over(Window.partitionBy("order_id")).alias("s"),
+        first.cast("long").alias("first"),
+    )
+    per_department = per_order.groupBy("user_id", "department_id").agg(
+        F.sum("first").alias("orders"),
+        F.sum("n").alias("n"),
         F.sum(F.col("n") * F.col("s")).alias("weighted"),
         F.sum("gap_sum").alias("gap_sum"),
         F.sum("gap_n").alias("gap_n"),
         F.sum("r_sum").alias("r_sum"),
         F.sum("r_n").alias("r_n"),
+        F.max("max_on").alias("max_on"),
+    )
+    customers = per_department.groupBy("user_id").agg(
+        F.sum("orders").alias("total_orders"),
+        F.sum("n").alias("total_items"),
+        F.sum("weighted").alias("weighted"),
+        F.sum("gap_sum").alias("gap_sum"),
+        F.sum("gap_n").alias("gap_n"),
+        F.sum("r_sum").alias("r_sum"),
+        F.sum("r_n").alias("r_n"),
         F.max("max_on").alias("max_order_number"),
+        F.count("department_id").alias("distinct_departments"),
     )
-    departments = distinct_count(fact, ["user_id"], "department_id", "distinct_departments")
-    return join_on_keys(customers, departments, ["user_id"], "left").select(
+    return customers.select(
         "user_id",
         "total_orders",
         "total_items",
@@ -123,7 +139,7 @@ def dim_customer(fact: DataFrame) -> DataFrame:
         "max_order_number",
         F.try_divide(F.col("gap_sum"), F.col("gap_n").cast("double")).alias("avg_days_between_orders"),
         F.try_divide(F.col("r_sum").cast("double"), F.col("r_n").cast("double")).alias("reorder_rate"),
-        F.coalesce(F.col("distinct_departments"), F.lit(0)).cast("long").alias("distinct_departments"),
+        "distinct_departments",
     )
 
 

@@ -193,15 +193,18 @@ def assortment_by_department_depth(spark, data_dir):
 
 
 def assortment_cross_selling(spark, data_dir, min_orders: int = 100, n: int = 15):
-    return A.assortment_cross_selling(_fact(spark, data_dir), "department", min_orders, n)
+    m = load_model(spark, data_dir)
+    return A.assortment_cross_selling(m.fact, "department", min_orders, n, catalogue=m.dim_product)
 
 
 def aisle_cross_selling(spark, data_dir, min_orders: int = 100, n: int = 15):
-    return A.aisle_cross_selling(_fact(spark, data_dir), min_orders, n)
+    m = load_model(spark, data_dir)
+    return A.aisle_cross_selling(m.fact, min_orders, n, catalogue=m.dim_product)
 
 
 def cross_selling_pair_share(spark, data_dir, min_orders: int = 1000, n: int = 20):
-    return A.cross_selling_pair_share(_fact(spark, data_dir), min_orders, n)
+    m = load_model(spark, data_dir)
+    return A.cross_selling_pair_share(m.fact, min_orders, n, catalogue=m.dim_product)
 
 
 def product_pareto_ranks(spark, data_dir):
@@ -256,7 +259,8 @@ def department_day_matrix(spark, data_dir):
 
 
 def co_purchase_matrix(spark, data_dir):
-    return co_purchase_long(_fact(spark, data_dir), "department")
+    m = load_model(spark, data_dir)
+    return co_purchase_long(m.fact, "department", m.dim_product)
 
 
 def approx_volume_measures(spark, data_dir):
@@ -364,7 +368,8 @@ def basket_size_head(spark, data_dir, n: int = 20):
 
 def cross_selling_pair_labels(spark, data_dir, n: int = 10):
     """The ``n`` department pairs most often bought together, each as one ``a + b`` label."""
-    pairs = A.assortment_cross_selling(_fact(spark, data_dir), n=n)
+    m = load_model(spark, data_dir)
+    pairs = A.assortment_cross_selling(m.fact, n=n, catalogue=m.dim_product)
     return pairs.select(F.concat_ws(" + ", "dept_a", "dept_b").alias("pair"), "co_orders", "pct_baskets")
 
 
