@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.bands import day_name, time_slot
+from cartlens.functions.keys import join_on_keys
 from cartlens.functions.ratios import exact_sum, percent, rounded_ratio
 
 
@@ -42,34 +43,57 @@ def _merged_sums():
             F.sum("r_n").alias("r_n"), F.sum("r_ones").alias("r_ones")]
 
 
-def group_rollup(fact: DataFrame, keys: Sequence[str], per: str | None = None,
-                 per_name: str = "distinct") -> DataFrame:
-    """Per group: ``orders`` (distinct order ids), ``items`` (rows), the flag sums and, with
-    ``per``, ``per_name``: the number of distinct non-NULL values of that column.
+def catalogue_groups(catalogue: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Number the distinct ``keys`` combinations of the product catalogue (``gid``) and map each
+    product id to its group. Both tables are catalogue-sized."""
+    groups = catalogue.select(*keys).distinct()
+    # One row per catalogue group: a bounded table, safe to number in one task.
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    groups = groups.withColumn("gid", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    mapping = join_on_keys(catalogue.select("product_id", *keys), groups, list(keys)).select("product_id", "gid")
+    return groups, mapping
 
-    One pass over the fact. Lines are first rolled up per (keys, order_id[, per]) where the
-    order-partitioned fact sits, with no shuffle; a row-number flag marks one row per
-    (keys, order_id) so orders are counted once. With ``per`` the rows are then combined per
-    (keys, per), a shuffle spread over every value of ``per`` so a hot group is shared by many
-    tasks, and finally per group, where only map-side partial sums move.
-    """
+
+def _rollup(fact: DataFrame, keys: Sequence[str], per: str | None, per_name: str) -> DataFrame:
     if per is None:
         return order_rollup(fact, keys).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("orders"), *_merged_sums())
-    per_order = fact.groupBy(*keys, "order_id", per).agg(*_line_sums())
-    first = F.row_number().over(Window.partitionBy(*keys, "order_id").orderBy(per)) == 1
-    per_value = per_order.withColumn("first", first.cast("long")).groupBy(*keys, per).agg(
-        F.sum("first").alias("orders"), *_merged_sums())
-    return per_value.groupBy(*keys).agg(
-        F.sum("orders").alias("orders"),
-        F.sum("items").alias("items"),
-        F.sum("r_sum").alias("r_sum"),
-        F.sum("r_n").alias("r_n"),
-        F.sum("r_ones").alias("r_ones"),
-        F.count(per).alias(per_name),
+    # Two distinct counts in one aggregation: Spark expands each row once per distinct column
+    # and aggregates first on (keys, value), so a hot group is spread over many tasks and the
+    # fact is read once.
+    return fact.groupBy(*keys).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("items"),
+        F.sum("reordered").alias("r_sum"),
+        F.count("reordered").alias("r_n"),
+        F.count_if(F.col("reordered") == 1).alias("r_ones"),
+        F.count_distinct(per).alias(per_name),
     )
 
 
+def group_rollup(fact: DataFrame, keys: Sequence[str], per: str | None = None,
+                 per_name: str = "distinct", catalogue: DataFrame | None = None) -> DataFrame:
+    """Per group: ``orders`` (distinct order ids), ``items`` (rows), the flag sums and, with
+    ``per``, ``per_name``: the number of distinct non-NULL values of that column.
+
+    One pass over the fact. Without ``per`` lines are rolled up per (keys, order_id) where the
+    order-partitioned fact sits, with no shuffle, and orders are then plain row counts. With
+    ``per`` both distinct counts run in one aggregation, whose first step is keyed by
+    (keys, value) so that a hot group is shared by many tasks.
+
+    When the keys are product attributes and ``catalogue`` (the product dimension, broadcast)
+    is given, the work runs on a numeric group id instead of the name strings, and the names
+    are joined back on the small result. This pays off for product names (many long keys),
+    not for a few department names.
+    """
+    if catalogue is None:
+        return _rollup(fact, keys, per, per_name)
+    groups, mapping = catalogue_groups(catalogue, keys)
+    numbered = fact.join(F.broadcast(mapping), "product_id")
+    out = _rollup(numbered, ["gid"], per, per_name)
+    return out.join(F.broadcast(groups), "gid").drop("gid")
+
+
 def kpi_global(fact: DataFrame) -> DataFrame:
     """Headline KPIs: customers, orders, lines, mean basket, reorder rate and mean gap."""
     per_order = fact.groupBy("order_id", "user_id").agg(
@@ -128,9 +152,9 @@ def kpi_by_aisle(fact: DataFrame) -> DataFrame:
 PRODUCT_KEYS = ["product_name", "department", "aisle"]
 
 
-def kpi_top_products(fact: DataFrame, n: int = 30) -> DataFrame:
+def kpi_top_products(fact: DataFrame, n: int = 30, catalogue: DataFrame | None = None) -> DataFrame:
     """The ``n`` product names (within department and aisle) with the most lines."""
-    out = group_rollup(fact, PRODUCT_KEYS, "user_id", "unique_buyers").select(
+    out = group_rollup(fact, PRODUCT_KEYS, "user_id", "unique_buyers", catalogue).select(
         *PRODUCT_KEYS, "orders",
         F.col("items").alias("items_sold"),
         percent("r_sum", "r_n", 1).alias("reorder_rate_pct"),

@@ -1,8 +1,8 @@
 """Star schema: product, time and customer dimensions around a wide basket-line fact.
 
 The fact is built with one shuffle join on ``order_id``. The product dimension grows with the
-catalogue, not with sales: it is joined first and broadcast when the catalogue's row count is
-under :data:`MAX_BROADCAST_PRODUCTS`, with a shuffle join beyond that. (Without statistics
+catalogue, not with sales: it is joined first and broadcast when the product table is under a
+size bound (:func:`catalogue_is_small`), with a shuffle join beyond that. (Without statistics
 Spark's estimate of a three-way dimension join is far too large, so left alone it would rather
 broadcast the line table.) The fact comes out hash-partitioned by ``order_id``, and every later
 aggregation keyed by order (basket sizes, per-order department sets, customer rollups) runs on
@@ -55,18 +55,36 @@ def order_lines_union(prior: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-# Largest catalogue (product rows) broadcast to every task when building the fact; beyond it the
-# product join falls back to a shuffle join.
+# Largest product catalogue broadcast to every task when building the fact, as stored bytes of
+# the product table (or rows, for a table that is not read from files); beyond it the product
+# join falls back to a shuffle join.
+MAX_BROADCAST_PRODUCT_BYTES = 128 << 20
 MAX_BROADCAST_PRODUCTS = 2_000_000
 
 
+def catalogue_is_small(products: DataFrame) -> bool:
+    """Whether the product table is small enough to broadcast: its files' total size when it is
+    read from files (a listing, no Spark job), else its row count."""
+    files = products.inputFiles()
+    if files:
+        spark = products.sparkSession
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        size = 0
+        for f in files:
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            size += path.getFileSystem(conf).getFileStatus(path).getLen()
+        return size <= MAX_BROADCAST_PRODUCT_BYTES
+    return products.count() <= MAX_BROADCAST_PRODUCTS
+
+
 def fact_order_lines(lines: DataFrame, orders: DataFrame, products_dim: DataFrame,
                      broadcast_products: bool = True) -> DataFrame:
     """Each line joined to every order row with its id and to its known product.
 
     Lines without a matching order or product drop out; a line whose order id is delivered k
     times yields k rows. The product dimension is broadcast (when ``broadcast_products``, which
-    callers decide from the catalogue's row count) and joined first, so unmatched lines are
+    callers decide with :func:`catalogue_is_small`) and joined first, so unmatched lines are
     removed before the order join. The order join is a shuffle (sort-merge) join on
     ``order_id``: both sides grow with the data, and the fact comes out hash-partitioned by
     order, which every per-order rollup downstream reuses without another shuffle.
@@ -171,10 +189,19 @@ class Model:
     def lines(self) -> DataFrame:
         return order_lines_union(self.staging.prior, self.staging.train)
 
+    @cached_property
+    def small_catalogue(self) -> bool:
+        """Whether the product catalogue is small enough to broadcast to every task."""
+        return catalogue_is_small(self.staging.products)
+
+    @property
+    def catalogue(self) -> DataFrame | None:
+        """The product dimension when it may be broadcast, else ``None``."""
+        return self.dim_product if self.small_catalogue else None
+
     @cached_property
     def fact(self) -> DataFrame:
-        small = self.staging.products.count() <= MAX_BROADCAST_PRODUCTS
-        return fact_order_lines(self.lines, self.staging.orders, self.dim_product, small)
+        return fact_order_lines(self.lines, self.staging.orders, self.dim_product, self.small_catalogue)
 
     @cached_property
     def dim_customer(self) -> DataFrame:

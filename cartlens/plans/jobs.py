@@ -130,15 +130,18 @@ def kpi_global(spark, data_dir):
 
 
 def kpi_by_department(spark, data_dir):
-    return K.kpi_by_department(_fact(spark, data_dir))
+    m = load_model(spark, data_dir)
+    return K.kpi_by_department(m.fact)
 
 
 def kpi_by_aisle(spark, data_dir):
-    return K.kpi_by_aisle(_fact(spark, data_dir))
+    m = load_model(spark, data_dir)
+    return K.kpi_by_aisle(m.fact)
 
 
 def kpi_top_products(spark, data_dir, n: int = 30):
-    return K.kpi_top_products(_fact(spark, data_dir), n)
+    m = load_model(spark, data_dir)
+    return K.kpi_top_products(m.fact, n, m.catalogue)
 
 
 def kpi_by_dow(spark, data_dir):
@@ -163,7 +166,8 @@ def reorder_by_department(spark, data_dir):
 
 
 def reorder_top_products(spark, data_dir, min_lines: int = 50, n: int = 20):
-    return R.reorder_top_products(_fact(spark, data_dir), min_lines, n)
+    m = load_model(spark, data_dir)
+    return R.reorder_top_products(m.fact, min_lines, n, m.catalogue)
 
 
 def reorder_new_vs_loyal_customers(spark, data_dir):
@@ -175,12 +179,14 @@ def reorder_interval_distribution(spark, data_dir):
 
 
 def department_reorder_benchmark(spark, data_dir, top_n: int | None = None, threshold: float = 60):
-    return R.department_reorder_benchmark(_fact(spark, data_dir), top_n, threshold)
+    m = load_model(spark, data_dir)
+    return R.department_reorder_benchmark(m.fact, top_n, threshold)
 
 
 # Assortment
 def assortment_product_performance(spark, data_dir, min_orders: int = 20):
-    return A.assortment_product_performance(_fact(spark, data_dir), min_orders)
+    m = load_model(spark, data_dir)
+    return A.assortment_product_performance(m.fact, min_orders, m.catalogue)
 
 
 def assortment_long_tail(spark, data_dir):
@@ -358,7 +364,8 @@ def weekday_orders_monday_first(spark, data_dir):
 
 def department_reorder_top12(spark, data_dir):
     """The reorder benchmark over the twelve departments with the most items."""
-    return R.department_reorder_benchmark(_fact(spark, data_dir), top_n=12)
+    m = load_model(spark, data_dir)
+    return R.department_reorder_benchmark(m.fact, top_n=12)
 
 
 def basket_size_head(spark, data_dir, n: int = 20):
@@ -375,7 +382,8 @@ def cross_selling_pair_labels(spark, data_dir, n: int = 10):
 
 def top_products_bi(spark, data_dir):
     """The twenty most sold product names, as the BI top-products visual shows them."""
-    return K.kpi_top_products(_fact(spark, data_dir), 20)
+    m = load_model(spark, data_dir)
+    return K.kpi_top_products(m.fact, 20, m.catalogue)
 
 
 def second_order_rate(spark, data_dir):

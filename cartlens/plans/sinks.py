@@ -84,21 +84,21 @@ _LARGE_EXPORTS = {"dim_customer"}
 
 
 def export_tables(model: Model) -> dict[str, DataFrame]:
-    fact = model.fact
+    fact, cat = model.fact, model.catalogue
     return {
         "dim_product": model.dim_product,
         "dim_customer": model.dim_customer,
         "dim_time": model.dim_time,
         "kpi_by_department": K.kpi_by_department(fact),
         "kpi_by_aisle": K.kpi_by_aisle(fact),
-        "kpi_top_products": K.kpi_top_products(fact),
+        "kpi_top_products": K.kpi_top_products(fact, catalogue=cat),
         "kpi_by_dow": K.kpi_by_dow(fact),
         "kpi_by_hour": K.kpi_by_hour(fact),
         "reorder_by_department": R.reorder_by_department(fact),
-        "reorder_top_products": R.reorder_top_products(fact),
+        "reorder_top_products": R.reorder_top_products(fact, catalogue=cat),
         "customer_segment_summary": C.customer_segment_summary(model.dim_customer),
         "assortment_long_tail": A.assortment_long_tail(fact),
-        "assortment_cross_selling": A.assortment_cross_selling(fact),
+        "assortment_cross_selling": A.assortment_cross_selling(fact, catalogue=model.dim_product),
     }
 
 
@@ -183,17 +183,17 @@ def publish_reporting_views(model: Model) -> DataFrame:
     The segment summary view reads the per-customer segment view by name.
     """
     spark = model.staging.orders.sparkSession
-    fact = model.fact
+    fact, cat = model.fact, model.catalogue
     K.kpi_global(fact).createOrReplaceTempView("v_kpi_global")
     K.kpi_by_department(fact).drop("items_per_product").createOrReplaceTempView("v_dept_performance")
-    K.kpi_top_products(fact, 50).createOrReplaceTempView("v_top_products")
+    K.kpi_top_products(fact, 50, cat).createOrReplaceTempView("v_top_products")
     K.kpi_by_hour(fact).drop("items").createOrReplaceTempView("v_time_patterns")
     C.customer_segments_rfm_proxy(model.dim_customer).createOrReplaceTempView("v_customer_segments")
     plain = F.create_map(*[x for a, p in zip(C.SEGMENT_LABELS, C.SEGMENT_LABELS_PLAIN)
                            for x in (F.lit(a), F.lit(p))])
     segments = spark.table("v_customer_segments").withColumn("segment", plain[F.col("segment")])
     C.summarize_segments(segments, with_departments=False).createOrReplaceTempView("v_segment_summary")
-    A.cross_selling_pair_share(fact).createOrReplaceTempView("v_cross_selling")
+    A.cross_selling_pair_share(fact, catalogue=model.dim_product).createOrReplaceTempView("v_cross_selling")
     C.customer_cohort_retention(model.staging.orders).createOrReplaceTempView("v_retention")
     parts = [spark.table(v).agg(F.lit(v).alias("view_name"), F.count(F.lit(1)).alias("n_rows"))
              for v in VIEW_NAMES]
