@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.bands import day_name, time_slot
-from cartlens.functions.keys import join_on_keys
 from cartlens.functions.ratios import exact_sum, percent, rounded_ratio
 
 
@@ -43,15 +42,12 @@ def _merged_sums():
             F.sum("r_n").alias("r_n"), F.sum("r_ones").alias("r_ones")]
 
 
-def catalogue_groups(catalogue: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Number the distinct ``keys`` combinations of the product catalogue (``gid``) and map each
-    product id to its group. Both tables are catalogue-sized."""
-    groups = catalogue.select(*keys).distinct()
-    # One row per catalogue group: a bounded table, safe to number in one task.
+def catalogue_groups(catalogue: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each catalogue product with ``gid``, a number shared by all products with equal ``keys``
+    (NULL equal to NULL). The catalogue is bounded, so one task may number it."""
     order = [F.col(k).asc_nulls_first() for k in keys]
-    groups = groups.withColumn("gid", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    mapping = join_on_keys(catalogue.select("product_id", *keys), groups, list(keys)).select("product_id", "gid")
-    return groups, mapping
+    return catalogue.select("product_id", *keys).withColumn(
+        "gid", F.dense_rank().over(Window.orderBy(*order)).cast("long"))
 
 
 def _rollup(fact: DataFrame, keys: Sequence[str], per: str | None, per_name: str) -> DataFrame:
@@ -88,10 +84,11 @@ def group_rollup(fact: DataFrame, keys: Sequence[str], per: str | None = None,
     """
     if catalogue is None:
         return _rollup(fact, keys, per, per_name)
-    groups, mapping = catalogue_groups(catalogue, keys)
-    numbered = fact.join(F.broadcast(mapping), "product_id")
-    out = _rollup(numbered, ["gid"], per, per_name)
-    return out.join(F.broadcast(groups), "gid").drop("gid")
+    numbered = catalogue_groups(catalogue, keys)
+    out = _rollup(fact.join(F.broadcast(numbered.select("product_id", "gid")), "product_id"),
+                  ["gid"], per, per_name)
+    names = numbered.select("gid", *keys).dropDuplicates(["gid"])
+    return out.join(F.broadcast(names), "gid").drop("gid")
 
 
 def kpi_global(fact: DataFrame) -> DataFrame:
