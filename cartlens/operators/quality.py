@@ -160,7 +160,11 @@ def orphan_lines(model: Model) -> DataFrame:
     (no product row, or a product whose aisle or department is unknown)."""
     lines = model.lines.select("order_id", "product_id")
     missing_order = lines.join(model.staging.orders.select("order_id"), "order_id", "left_anti")
-    missing_product = lines.join(model.dim_product.select("product_id"), "product_id", "left_anti")
+    # The catalogue side is broadcast when small, so lines are never shuffled by product (one
+    # product can hold a tenth of all lines).
+    known = model.dim_product.select("product_id")
+    known = F.broadcast(known) if model.small_catalogue else known
+    missing_product = lines.join(known, "product_id", "left_anti")
     return missing_order.agg(F.lit("missing_order").alias("reason"), F.count(F.lit(1)).alias("lines")) \
         .unionByName(missing_product.agg(F.lit("missing_product").alias("reason"),
                                          F.count(F.lit(1)).alias("lines")))
