@@ -114,13 +114,14 @@ def _replace_result(path: str):
 
 def stream_department_kpis(prior_stream: DataFrame, train_stream: DataFrame, orders: DataFrame,
                            products: DataFrame, aisles: DataFrame, departments: DataFrame,
-                           target: str, checkpoint: str, available_now: bool = True) -> None:
+                           target: str, checkpoint: str, available_now: bool = True) -> list:
     """Keep per-department ``items_sold``, ``orders`` and ``reordered_lines`` up to date.
 
     Two stateful queries share the joined line stream: one sums lines and reorders per
     department (a tiny state); the other keeps each (department, order) pair once with
     ``dropDuplicates`` (state spread by order id) and counts the pairs per department. Each
-    writes its complete, small result table on every batch.
+    writes its complete, small result table on every batch. Returns the two running queries
+    (already finished with ``available_now``).
     """
     out, ck = target.rstrip("/"), checkpoint.rstrip("/")
     lines = prior_stream.select(*LINE_COLUMNS).unionByName(train_stream.select(*LINE_COLUMNS))
@@ -130,10 +131,12 @@ def stream_department_kpis(prior_stream: DataFrame, train_stream: DataFrame, ord
         F.count_if(F.col("reordered") == 1).alias("reordered_lines"))
     baskets = (facts.select("department", "order_id").dropDuplicates(["department", "order_id"])
                .groupBy("department").agg(F.count(F.lit(1)).alias("orders")))
-    _run(volume.writeStream.outputMode("complete").foreachBatch(_replace_result(f"{out}/volume"))
-         .option("checkpointLocation", f"{ck}/volume"), available_now)
-    _run(baskets.writeStream.outputMode("complete").foreachBatch(_replace_result(f"{out}/baskets"))
-         .option("checkpointLocation", f"{ck}/baskets"), available_now)
+    return [
+        _run(volume.writeStream.outputMode("complete").foreachBatch(_replace_result(f"{out}/volume"))
+             .option("checkpointLocation", f"{ck}/volume"), available_now),
+        _run(baskets.writeStream.outputMode("complete").foreachBatch(_replace_result(f"{out}/baskets"))
+             .option("checkpointLocation", f"{ck}/baskets"), available_now),
+    ]
 
 
 def department_kpis_result(spark: SparkSession, target: str) -> DataFrame:
