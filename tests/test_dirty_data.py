@@ -99,3 +99,13 @@ def test_approx_measures_within_tolerance(spark, sf001):
         e = exact[r.department]
         for approx, truth in ((r.approx_orders, e.o), (r.approx_customers, e.u), (r.approx_products, e.p)):
             assert abs(approx - truth) <= 0.05 * truth
+
+
+def test_load_contract_rejects(spark, tmp_path):
+    def change(d):
+        _set(d["aisles"], 0, 1, "a" * 101)
+        _set(d["order_lines_prior"], 1, 3, None)
+    folder = variant(tmp_path, change)
+    got = {r.tbl: (r.rows_kept, r.rows_rejected) for r in jobs.enforce_contract(spark, folder).collect()}
+    assert got["aisles"] == (4, 1) and got["order_lines_prior"] == (10, 1)
+    assert got["basket_orders"] == (10, 0) and got["products"] == (7, 0)

@@ -257,3 +257,24 @@ def test_line_numbers_across_blocks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == list(enumerate(lines, start=1))
+
+
+def test_department_stream_restart(spark, sf001, scratch):
+    src, inbox = f"{scratch}/src", f"{scratch}/inbox"
+    prior = split_parquet(os.path.join(sf001, "order_lines_prior.parquet"), src, "order_lines_prior", 4)
+    train = split_parquet(os.path.join(sf001, "order_lines_train.parquet"), src, "order_lines_train", 2)
+    os.makedirs(inbox)
+    s = read_staging(spark, sf001)
+    arrivals = [prior[:2] + train[:1], prior[2:] + train[1:]]
+    for files in arrivals:  # the job stops after each arrival and is started again
+        for f in files:
+            os.rename(f, os.path.join(inbox, os.path.basename(f)))
+        ST.stream_department_kpis(ST.table_stream(spark, inbox, "order_lines_prior", S.ORDER_LINES),
+                                  ST.table_stream(spark, inbox, "order_lines_train", S.ORDER_LINES),
+                                  s.orders, s.products, s.aisles, s.departments,
+                                  f"{scratch}/d", f"{scratch}/ck")
+    got = sorted(tuple(r) for r in ST.department_kpis_result(spark, f"{scratch}/d").collect())
+    fact = jobs.fact_order_lines(spark, sf001)
+    exp = sorted(tuple(r) for r in fact.groupBy("department").agg(
+        F.count("*"), F.count_distinct("order_id"), F.count_if(F.col("reordered") == 1)).collect())
+    assert got == exp
