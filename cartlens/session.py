@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, where jobs cut lineage and keep
-    progress. It must be a folder every executor can reach (for example on HDFS or object
-    storage); the jobs never choose one themselves."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder),
+    where jobs cut lineage and keep progress.
+
+    On a cluster it must be a folder every executor can reach (HDFS, object storage) and the
+    jobs refuse to run without it. A local-mode session, whose only machine is the cluster,
+    gets a private scratch folder when none is set.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = tempfile.mkdtemp(prefix="cartlens-ck-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
