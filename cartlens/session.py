@@ -16,14 +16,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     gets a private scratch folder when none is set.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        root = tempfile.mkdtemp(prefix="cartlens-ck-")
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cartlens-ck-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def build_session(master: str | None = None, app_name: str = "cartlens") -> SparkSession:
