@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlens.operators.model import FACT_COLUMNS, LINE_COLUMNS, dim_product
+from cartlens.functions.keys import join_on_keys
+from cartlens.operators.model import LINE_COLUMNS, dim_product
 from cartlens.sources import schemas as S
 from cartlens.sources.csv_files import (_relative_name, data_lines, number_lines, parse_delivery,
                                        split_fields, stored_schema)
@@ -141,7 +142,6 @@ def stream_department_kpis(prior_stream: DataFrame, train_stream: DataFrame, ord
 
 def department_kpis_result(spark: SparkSession, target: str) -> DataFrame:
     """The current per-department result of :func:`stream_department_kpis`."""
-    from cartlens.functions.keys import join_on_keys
     out = target.rstrip("/")
     volume = spark.read.parquet(f"{out}/volume")
     baskets = spark.read.parquet(f"{out}/baskets")
@@ -182,5 +182,5 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
 __all__ = [
     "stage_copy_incremental", "loaded_file_counts", "stream_order_ingest_dedup",
     "stream_department_kpis", "department_kpis_result", "hourly_run_stats_stream",
-    "table_stream", "FACT_COLUMNS",
+    "table_stream",
 ]
