@@ -43,7 +43,7 @@ def delivered_files(spark: SparkSession, root: str, base: str) -> list[str]:
     return matching_paths(spark, f"{r}/*/{base}") + matching_paths(spark, f"{r}/*/{base}.gz")
 
 
-def _relative_name(path: Column) -> Column:
+def delivery_file_name(path: Column) -> Column:
     """``drop/file.csv`` from a full file path, without a compression suffix."""
     return F.regexp_replace(F.regexp_extract(path, r"([^/]+/[^/]+)$", 1), r"\.gz$", "")
 
@@ -99,7 +99,7 @@ def read_delivery_lines(spark: SparkSession, files) -> DataFrame:
     """
     text = spark.read.text(files).select(
         F.col("value").alias("line"),
-        _relative_name(F.col("_metadata.file_path")).alias("file_name"),
+        delivery_file_name(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
     )

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from cartlens.functions.keys import join_on_keys
 from cartlens.operators.model import LINE_COLUMNS, dim_product
 from cartlens.sources import schemas as S
-from cartlens.sources.csv_files import (_relative_name, data_lines, number_lines, parse_delivery,
+from cartlens.sources.csv_files import (delivery_file_name, data_lines, number_lines, parse_delivery,
                                        split_fields, stored_schema)
 
 
@@ -63,7 +63,7 @@ def stage_copy_incremental(spark: SparkSession, root: str, target: str, checkpoi
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         text = reader.text(f"{root.rstrip('/')}/*/").select(
             F.col("value").alias("line"),
-            _relative_name(F.col("_metadata.file_path")).alias("file_name"),
+            delivery_file_name(F.col("_metadata.file_path")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"))
         _run(text.writeStream.foreachBatch(_copy_batch(f"{out}/{table}", schema))
              .option("checkpointLocation", f"{ck}/{table}"))
