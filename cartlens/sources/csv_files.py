@@ -177,18 +177,36 @@ def loaded_table(stored: DataFrame, schema: T.StructType) -> DataFrame:
     return stored.where(F.col("outcome") == "loaded").select(*[f.name for f in schema.fields])
 
 
-def per_file_counts(stored: dict[str, DataFrame]) -> DataFrame:
+def per_file_counts(stored: dict[str, DataFrame], files: DataFrame | None = None) -> DataFrame:
+    """Loaded and rejected lines per file; with ``files`` (one ``file_name`` per delivered file)
+    a file without any data line is reported with zeros."""
     parts = [df.groupBy("file_name").agg(
         F.count_if(F.col("outcome") == "loaded").alias("rows_loaded"),
         F.count_if(F.col("outcome") == "rejected").alias("rows_rejected"))
         for df in stored.values()]
-    return reduce(DataFrame.unionByName, parts).orderBy("file_name")
+    counts = reduce(DataFrame.unionByName, parts)
+    if files is not None:
+        counts = files.join(counts, "file_name", "left").select(
+            "file_name",
+            F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long").alias("rows_loaded"),
+            F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("long").alias("rows_rejected"))
+    return counts.orderBy("file_name")
+
+
+def delivered_file_names(spark: SparkSession, root: str) -> DataFrame:
+    """One row per delivered file under ``root``, named ``drop/file.csv`` (a listing: one row
+    per file, not per line)."""
+    paths = [p for _, (base, _) in STAGING_FILES.items() for p in delivered_files(spark, root, base)]
+    names = sorted({"/".join(p.rstrip("/").split("/")[-2:]).removesuffix(".gz") for p in paths})
+    return spark.createDataFrame([(n,) for n in names], "file_name string")
 
 
 def csv_tolerant_load(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Load every delivered file, skipping lines that do not parse (kept as rejects with file,
-    reason and raw text); return ``file_name, rows_loaded, rows_rejected``."""
-    return per_file_counts(_load(spark, root, target, contract=False))
+    line number, reason and raw text); return ``file_name, rows_loaded, rows_rejected`` for
+    every delivered file."""
+    stored = _load(spark, root, target, contract=False)
+    return per_file_counts(stored, delivered_file_names(spark, root))
 
 
 def cloud_stage_load(spark: SparkSession, root: str, target: str) -> DataFrame:
