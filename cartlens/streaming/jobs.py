@@ -34,14 +34,18 @@ def _run(writer, available_now: bool = True):
 
 # Incremental copy of delivered files ----------------------------------------------------------
 
-def _copy_batch(target: str, schema: T.StructType):
+def _copy_batch(target: str, ledger: str, schema: T.StructType):
     def write(batch: DataFrame, batch_id: int) -> None:
         numbered = number_lines(batch.withColumn("pos", F.monotonically_increasing_id()))
+        # The files of this batch, recorded after their lines (a replayed batch rewrites both).
+        files = numbered.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
         parsed = parse_delivery(split_fields(data_lines(numbered), schema), schema, contract=True)
         parsed = parsed.withColumn(
             "outcome", F.when(F.col("reject_reason").isNull(), "loaded").otherwise("rejected"))
         (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name", "outcome").parquet(target))
+        (files.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(ledger))
     return write
 
 
@@ -53,7 +57,8 @@ def stage_copy_incremental(spark: SparkSession, root: str, target: str, checkpoi
     restarts only see new files, and a micro-batch always holds whole files. Each batch numbers
     its lines, applies the cloud load rules (types, required columns, lengths) and replaces the
     folders of exactly the files it holds (dynamic partition overwrite), so a batch replayed
-    after a stop rewrites the same files instead of adding them twice. Returns
+    after a stop rewrites the same files instead of adding them twice; it then records its
+    files in a ledger table (``_loaded_files``) the same way. Returns
     ``file_name, rows_loaded, rows_rejected`` over every file loaded so far.
     """
     out, ck = target.rstrip("/"), checkpoint.rstrip("/")
@@ -65,21 +70,32 @@ def stage_copy_incremental(spark: SparkSession, root: str, target: str, checkpoi
             F.col("value").alias("line"),
             delivery_file_name(F.col("_metadata.file_path")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"))
-        _run(text.writeStream.foreachBatch(_copy_batch(f"{out}/{table}", schema))
+        _run(text.writeStream.foreachBatch(_copy_batch(f"{out}/{table}", f"{out}/_loaded_files", schema))
              .option("checkpointLocation", f"{ck}/{table}"))
     return loaded_file_counts(spark, target)
 
 
+_LEDGER = T.StructType([T.StructField("lines", T.LongType()), T.StructField("batch_id", T.LongType()),
+                       T.StructField("file_name", T.StringType())])
+
+
 def loaded_file_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Per loaded file: accepted and rejected lines, read from the committed raw tables."""
+    """Per loaded file (from the ledger of loaded files): accepted and rejected lines, read
+    from the committed raw tables; a file without data lines shows zeros."""
     out = target.rstrip("/")
+    files = spark.read.schema(_LEDGER).parquet(f"{out}/_loaded_files").select("file_name").distinct()
     parts = []
     for table, (_, schema) in S.STAGING_FILES.items():
         stored = spark.read.schema(stored_schema(schema)).parquet(f"{out}/{table}")
         parts.append(stored.groupBy("file_name").agg(
             F.count_if(F.col("outcome") == "loaded").alias("rows_loaded"),
             F.count_if(F.col("outcome") == "rejected").alias("rows_rejected")))
-    return reduce(DataFrame.unionByName, parts).orderBy("file_name")
+    counts = reduce(DataFrame.unionByName, parts)
+    return files.join(counts, "file_name", "left").select(
+        "file_name",
+        F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long").alias("rows_loaded"),
+        F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("long").alias("rows_rejected"),
+    ).orderBy("file_name")
 
 
 # Order ingestion with deduplication -------------------------------------------------------------

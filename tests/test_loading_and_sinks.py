@@ -134,6 +134,7 @@ def test_incremental_copy_loads_each_file_once(spark, scratch):
     write_drops(f"{scratch}/all", {"drop_a": DROP_A, "drop_b": DROP_B}, compress=True)
     once = {tuple(r) for r in ST.stage_copy_incremental(spark, f"{scratch}/all", f"{scratch}/raw2", f"{scratch}/ck2").collect()}
     assert rerun == once
+    assert ("drop_a/order_products__train.csv", 0, 0) in once  # a header-only file is still loaded
 
 
 @pytest.fixture()
