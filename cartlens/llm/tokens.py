@@ -15,7 +15,6 @@ import re
 import struct
 from functools import lru_cache
 
-TWO_SPACES = re.compile(r"\s\s|^\s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: How the byte-level split cuts a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -47,14 +46,10 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in kept} | {b: chr(0x100 + k) for k, b in enumerate(others)}
 
 
-def pieces(text: str) -> list[str]:
-    """Cut a text at its lone single spaces; each piece but the first has lost its space."""
-    return LONE_SPACE.split(text) if TWO_SPACES.search(text) else text.split(" ")
-
-
 class PieceIds(dict):
     """Little-endian unsigned 32-bit ids of a piece that follows a single space, found on first
-    use."""
+    use. ``lone`` turns false when a piece was asked for whose space isn't a lone one; such pieces
+    are never remembered."""
 
     def __init__(self, path: str):
         import regex
@@ -73,8 +68,15 @@ class PieceIds(dict):
         self.needs_all = re.compile("|".join(["[^\\x00-\u024f]", *special])).search
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.of(" " + piece)
-        return ids
+        if not piece or piece[0].isspace():
+            self.lone = False
+            return b""
+        if piece.isascii() and piece.isalpha():
+            ids = [t.id for t in self.tokenize(self.symbols[32] + piece)]
+            found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        else:
+            found = self[piece] = self.of(" " + piece)
+        return found
 
     def of(self, text: str) -> bytes:
         if self.needs_all(text):
@@ -95,8 +97,14 @@ class TextEncoder:
         """Ids of a whole text; a null text counts as empty."""
         if len(self.known) > MEMORY:
             self.known.clear()
-        first, *rest = pieces(text or "")
-        return self.known.of(first) + b"".join(map(self.known.__getitem__, rest))
+        known, text = self.known, text or ""
+        known.lone = True
+        first, *rest = text.split(" ")
+        ids = b"".join(map(known.__getitem__, rest))
+        if not known.lone:
+            first, *rest = LONE_SPACE.split(text)
+            ids = b"".join(map(known.__getitem__, rest))
+        return known.of(first) + ids
 
 
 @lru_cache(maxsize=2)
