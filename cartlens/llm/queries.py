@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import chat, packing, prefix_bpe, token_store
+from cartlens.llm import chat, packing, page_text, prefix_bpe, token_store, top_inner, toxicity, vector_join
 from cartlens.llm.staging import new_folder
 from cartlens.llm.tokens import tokenizer_file
 from cartlens.sources.tables import read_table
@@ -42,3 +42,29 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 1,024 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"),
                                   tokenizer_file("byte_bpe_50k.json"), capacity=1024, end_id=2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a model that has seen four fifths of the labels."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train_on(documents.join(labels, "doc_id"))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of equal label with a cosine of 0.98 or more."""
+    return vector_join.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.98)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return top_inner.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of all web pages."""
+    return page_text.extract_pages(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
