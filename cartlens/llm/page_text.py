@@ -44,6 +44,9 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACES = re.compile(r"\s+")
 
+#: Parts that the pages of a host are dealt into when they meet its paths.
+SALTS = 64
+
 #: A block of text: containers around it, its text, and how many of its characters lie in links.
 Block = tuple[tuple[int, ...], str, int]
 
@@ -179,5 +182,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
-    return (pages.join(host_paths(pages), "host", "left").select("page_id", "url", "html", "winners")
+    # A host may hold a large share of all pages, so its rows are dealt over several keys.
+    winners = host_paths(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    pages = pages.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
+    return (pages.join(winners, ["host", "salt"], "left").select("page_id", "url", "html", "winners")
             .mapInArrow(extract, "page_id long, url string, text string"))

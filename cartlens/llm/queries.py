@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import chat, packing, page_text, prefix_bpe, token_store, top_inner, toxicity, vector_join
+from cartlens.llm import (chat, packing, page_text, prefix_bpe, pseudonyms, set_join, token_store, top_inner, toxicity,
+                          vector_join)
 from cartlens.llm.staging import new_folder
 from cartlens.llm.tokens import tokenizer_file
 from cartlens.sources.tables import read_table
@@ -68,3 +71,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of all web pages."""
     return page_text.extract_pages(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 85 % or more of their four-word shingles."""
+    return set_join.near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The secret in ``spark.cartlens.pseudonymKey``. Without it each run draws its own, and
+    pseudonyms are linked within the run alone."""
+    given = spark.conf.get("spark.cartlens.pseudonymKey", None)
+    return given.encode() if given else secrets.token_bytes(32)
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize_documents(documents, pseudonym_key(spark))

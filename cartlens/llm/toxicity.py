@@ -19,11 +19,12 @@ scoring a word costs a few table look-ups whatever the number of landmarks.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from heapq import nlargest
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -253,16 +254,40 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge, known = shared.value, {}
+        judge = Judge(shared.value)
         for part in slices(batches, 1):
-            if len(known) > MEMORY:
-                known.clear()
-            texts = [tokens(t or "") for t in part.column(1).to_pylist()]
-            new = list({w for words in texts for w in words if w not in known})
-            known.update(zip(new, judge.word_scores(new).tolist()))
-            highest = [nlargest(2, [*map(known.__getitem__, set(words)), LOWEST, LOWEST]) for words in texts]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(judge.probability(np.array(highest).reshape(-1, 2)), pa.float64())],
+                [part.column(0), pa.array(judge.scores(part.column(1).to_pylist()), pa.float64())],
                 names=["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def filter_documents(documents: DataFrame, model: ToxicityModel, below: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose ``text`` scores under ``below``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        judge = Judge(shared.value)
+        for texts in parts:
+            yield pd.Series(judge.scores(texts), dtype="float64")
+
+    return documents.where(score(F.col("text")) < below)
+
+
+class Judge:
+    """Scores texts with a model and remembers the words it has met."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model = model
+        self.known: dict[str, float] = {}
+
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
+        if len(self.known) > MEMORY:
+            self.known.clear()
+        found = [set(tokens(t or "")) for t in texts]
+        new = list({w for words in found for w in words if w not in self.known})
+        self.known.update(zip(new, self.model.word_scores(new).tolist()))
+        best = [nlargest(2, [*map(self.known.__getitem__, words), LOWEST, LOWEST]) for words in found]
+        return self.model.probability(np.array(best).reshape(-1, 2))
