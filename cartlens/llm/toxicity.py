@@ -209,15 +209,16 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 6, per_text:
         if not label.any() or label.all():
             break
         share = np.where(label, 0.5 / label.sum(), 0.5 / (~label).sum()) * len(label)
-        x, used = spread(shown)
         # Landmarks: half from either side, at random.
         half = LANDMARKS // 2
         marks = np.r_[rng.permutation(np.flatnonzero(label))[:half], rng.permutation(np.flatnonzero(~label))[:half]]
-        base = x[marks].astype(np.float64)
-        values, vectors = np.linalg.eigh(base @ base.T)
+        base, used = spread([shown[k] for k in marks])
+        # Triples that no landmark has add nothing to a kernel value.
+        kernel = np.concatenate([spread(shown[k:k + 500], used)[0] @ base.T for k in range(0, len(shown), 500)])
+        values, vectors = np.linalg.eigh(kernel[marks].astype(np.float64))
         keep = values > 1e-6 * values[-1]
         project = vectors[:, keep] / np.sqrt(values[keep])
-        w, bias = fit_svm(x @ (base.T @ project), np.where(label, 1.0, -1.0), share)
+        w, bias = fit_svm(kernel @ project, np.where(label, 1.0, -1.0), share)
         weights = np.zeros(1 << 18, np.float32)
         weights[used] = base.T @ (project @ w)
         model = ToxicityModel(weights, bias, (1.0, 0.0, 0.0))
@@ -237,7 +238,7 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 6, per_text:
     return ToxicityModel(model.weights, model.bias, tuple(line.tolist()))
 
 
-def train_on(labelled: DataFrame, max_rows: int = 6000) -> ToxicityModel:
+def train_on(labelled: DataFrame, max_rows: int = 4000) -> ToxicityModel:
     """Fit a model on at most ``max_rows`` rows of ``labelled`` (doc_id, text, toxic), half of
     them toxic if there are as many; which ones depends on a hash of their ids alone."""
     rows = []
