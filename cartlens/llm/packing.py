@@ -50,7 +50,7 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
         at = np.searchsorted(known, room - known, side="right") - 1
         other = np.where(at >= 0, known[at], 0)
         alone = (other == known) & np.array([len(waiting[s]) < 2 for s in open_sizes])
-        other = np.where(alone, np.where(at > 0, known[at - 1], 0), other)
+        other = np.where(alone, np.where(at > 0, known[np.maximum(at - 1, 0)], 0), other)
         total = np.where(other > 0, known + other, 0)
         best = int(total.argmax())
         return (int(known[best]), int(other[best])) if total[best] > beat else None
