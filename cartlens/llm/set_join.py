@@ -30,6 +30,8 @@ from cartlens.llm.staging import slices, stored
 
 #: At most 2 ** MAX_BITS counters of one byte are broadcast (16 MB).
 MAX_BITS = 24
+#: Ids of 8 bytes that are broadcast at most (16 MB).
+MAX_BROADCAST_IDS = 2_000_000
 #: Counters travel in parts of this many.
 PART = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -55,33 +57,38 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(out ^ out >> np.uint64(29))
 
 
-def text_sets(documents: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``size``, ``signature`` (equal for equal sets only) and ``items`` of whole texts."""
+def set_marks(texts: DataFrame, width: int) -> DataFrame:
+    """``id``, ``size`` and ``signature`` (equal for equal sets only) of whole texts."""
     from hashlib import blake2b
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1):
             sets = [shingles(t, width) for t in part.column(1).to_pylist()]
-            data = [s.astype("<u8").tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([blake2b(d, digest_size=16).digest() for d in data]), pa.array(data, pa.binary())],
-                names=["doc_id", "size", "signature", "items"])
+                 pa.array([blake2b(s.astype("<u8").tobytes(), digest_size=16).digest() for s in sets], pa.binary())],
+                names=["id", "size", "signature"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        build, "doc_id long, size long, signature binary, items binary")
+    return texts.mapInArrow(build, "id long, size long, signature binary")
 
 
-def shingle_counters(sets: DataFrame) -> np.ndarray:
-    """Logarithmic counters of how many sets hold a shingle of each hash."""
-    total = sets.agg(F.sum("size")).first()[0] or 0
+def restrict(texts: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Keep the texts that are (``left_semi``) or aren't (``left_anti``) among ``ids``. The ids
+    are broadcast if they are few enough, so that texts needn't move; else both sides do."""
+    return texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "id", how)
+
+
+def shingle_counters(texts: DataFrame, width: int, total: int) -> np.ndarray:
+    """Logarithmic counters of how many texts hold a shingle of each hash; ``total`` is the number
+    of shingles."""
     bits = int(min(MAX_BITS, max(16, np.ceil(np.log2(total + 1)))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.uint32)
-        for batch in slices(batches, 0):
-            items = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u8")
-            counts += np.bincount((items >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint32)
+        for batch in slices(batches, 1):
+            items = np.concatenate([shingles(t, width) for t in batch.column(1).to_pylist()])
+            at, times = np.unique(items >> np.uint64(64 - bits), return_counts=True)
+            counts[at.astype(np.int64)] += times.astype(np.uint32)
         for k in range(0, 1 << bits, PART):
             if (part := counts[k:k + PART]).any():
                 yield pa.RecordBatch.from_arrays(
@@ -107,23 +114,25 @@ def shingle_counters(sets: DataFrame) -> np.ndarray:
 
     out = np.zeros(1 << bits, np.uint8)
     kind = "part int, counts binary"
-    for row in sets.select("items").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect():
+    for row in texts.mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect():
         out[row["part"] * PART:(row["part"] + 1) * PART] = np.frombuffer(row["counts"], np.uint8)
     return out
 
 
-def index_prefixes(sets: DataFrame, counters: np.ndarray, percent: int) -> DataFrame:
+def index_prefixes(texts: DataFrame, width: int, counters: np.ndarray, percent: int) -> DataFrame:
     """One row for each shingle in the prefix of each set: ``token``, ``id``, ``size``,
     ``position`` (from 0)."""
-    shared = sets.sparkSession.sparkContext.broadcast(counters)
+    shared = texts.sparkSession.sparkContext.broadcast(counters)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = shared.value
         shift = np.uint64(64 - int(np.log2(len(rank))))
         for part in slices(batches, 1):
             tokens, ids, sizes, positions = [], [], [], []
-            for set_id, data in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                items = np.frombuffer(data, "<u8")
+            for set_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                items = shingles(text, width)
+                if not len(items):
+                    continue
                 # A partner shares at least this share of the set, rounded up.
                 kept = len(items) - -(-percent * len(items) // 100) + 1
                 order = np.lexsort((items, rank[(items >> shift).astype(np.int64)]))[:kept]
@@ -137,7 +146,7 @@ def index_prefixes(sets: DataFrame, counters: np.ndarray, percent: int) -> DataF
                     + [pa.array(np.concatenate(positions).astype(np.int32))],
                     names=["token", "id", "size", "position"])
 
-    return sets.select("id", "items").mapInArrow(index, "token long, id long, size long, position int")
+    return texts.mapInArrow(index, "token long, id long, size long, position int")
 
 
 def possible(a_size, a_position, b_size, b_position, percent: int):
@@ -146,8 +155,16 @@ def possible(a_size, a_position, b_size, b_position, percent: int):
     return rest * (100 + percent) >= percent * (a_size + b_size)
 
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets link. Each ``a`` is sent once per pair, each ``b`` once."""
+def verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets link. Only texts in a pair are read for it."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, 1):
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array([shingles(t, width).astype("<u8").tobytes() for t in part.column(1).to_pylist()],
+                                          pa.binary())], names=["id", "items"])
+
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-ids")
+    sets = restrict(texts, ids, "left_semi").mapInArrow(build, "id long, items binary")
     left = sets.select(F.col("id").alias("a"), F.col("items").alias("a_items"))
     right = sets.select(F.col("id").alias("b"), F.col("items").alias("b_items"))
 
@@ -174,13 +191,17 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     Null texts and texts without words link with nothing. Repeated rows are in one group. An empty
     table gives no rows.
     """
-    sets = stored(text_sets(documents, width), "text-sets")
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    marks = stored(set_marks(texts, width), "set-marks")
+    texts = texts.where("id is not null")
     # One set stands for all equal ones.
-    heads = sets.where("size > 0").groupBy("signature").agg(F.min("doc_id").alias("id"))
-    distinct = (sets.where("size > 0").join(heads, "signature").where(F.col("doc_id") == F.col("id"))
-                .dropDuplicates(["id"]).select("id", "size", "items"))
-    distinct = stored(distinct, "distinct-sets")
-    index = stored(index_prefixes(distinct, shingle_counters(distinct), percent), "set-index")
+    heads = marks.where("size > 0").groupBy("signature").agg(F.min("id").alias("head"))
+    copies = stored(marks.join(heads, "signature").where("id != head").select("id"), "copies")
+    texts = restrict(texts, copies, "left_anti")
+    counters = shingle_counters(texts, width, marks.agg(F.sum("size")).first()[0] or 0)
+    index = stored(index_prefixes(texts, width, counters, percent), "set-index")
+    # Most shingles occur in one set only and can't link anything.
+    index = stored(index.join(index.groupBy("token").count().where("count > 1").select("token"), "token"), "shared-index")
 
     # Lists are read in bands of size: linked sets lie in the same band or in neighbouring ones.
     band = F.floor(F.log(F.col("size").cast("double")) / float(np.log(100 / percent)) + 1e-9)
@@ -190,7 +211,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     near = (lists.join(leaders, ["token", "band"]).where(F.col("id") != F.col("leader.id"))
             .where(possible(F.col("size"), F.col("position"), F.col("leader.size"), F.col("leader.position"), percent))
             .select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct())
-    links = stored(verify(near, distinct, percent), "leader-links")
+    near = stored(near, "leader-pairs")
+    links = stored(verify(near, texts, width, percent), "leader-links")
     groups = stored(components(links), "leader-groups")
 
     # What is left to compare: members of different groups that meet in a list. A set also visits
@@ -205,11 +227,13 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     open_lists = stored(probes.join(mixed, ["token", "band"]), "open-lists")
     across = stored(cross_pairs(open_lists, percent).distinct().join(
         near, ["a", "b"], "left_anti"), "cross-pairs")
-    more = verify(across, distinct, percent)
+    more = verify(across, texts, width, percent)
     found = components(links.union(more))
 
-    return (sets.join(heads, "signature", "left").join(found, "id", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "id", "doc_id").alias("component_id")))
+    found = found.withColumnRenamed("id", "head")
+    return (marks.join(heads, "signature", "left").join(found, "head", "left")
+            .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
+                    F.coalesce("component_id", "head", "id").alias("component_id")))
 
 
 def cross_pairs(open_lists: DataFrame, percent: int) -> DataFrame:
