@@ -58,10 +58,10 @@ class Page:
     one begins, an end tag closes what is left open inside, and stray end tags are ignored."""
 
     def __init__(self, source: str):
-        self.paths: list[str] = []  # of each container
+        self.paths = ["/"]  # of each container; the first is the page itself
         self.blocks: list[Block] = []
         #: Open elements: tag, path, containers around, whether boilerplate, whether a link.
-        stack: list[tuple[str, str, tuple[int, ...], bool, bool]] = [("", "", (), False, False)]
+        stack: list[tuple[str, str, tuple[int, ...], bool, bool]] = [("", "", (0,), False, False)]
         text: list[str] = []
         linked = 0
 
