@@ -7,10 +7,8 @@ one report.
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import sys
 
-from cartlens.operators.model import Model, cap_prior_lines
 from cartlens.plans import jobs, sinks
 from cartlens.session import build_session
 
@@ -22,8 +20,6 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--data-dir", required=True, help="folder holding the delivered tables")
     build.add_argument("--out", required=True, help="folder for the model tables and exports")
     build.add_argument("--no-export", action="store_true", help="stop after the check report")
-    build.add_argument("--cap-prior-lines", type=int, default=None,
-                       help="keep only this many prior lines (off by default: all data is used)")
     report = sub.add_parser("report", help="print one report")
     report.add_argument("name")
     report.add_argument("--data-dir", required=True)
@@ -35,10 +31,6 @@ def main(argv: list[str] | None = None) -> int:
         getattr(jobs, args.name)(spark, args.data_dir).show(args.rows, truncate=False)
         return 0
     model = jobs.load_model(spark, args.data_dir)
-    if args.cap_prior_lines is not None:
-        staging = dataclasses.replace(model.staging, prior=cap_prior_lines(model.staging.prior,
-                                                                          args.cap_prior_lines))
-        model = Model(staging)
     out = args.out.rstrip("/")
     result = sinks.gated_build(model, f"{out}/model", None if args.no_export else f"{out}/exports")
     result.report.show(truncate=False)

@@ -389,3 +389,17 @@ def top_products_bi(spark, data_dir):
 def second_order_rate(spark, data_dir):
     """Share of customers who come back for a second order."""
     return C.second_order_rate(read_staging(spark, data_dir).orders)
+
+
+def aisle_reorder_benchmark(spark, data_dir):
+    return R.aisle_reorder_benchmark(load_model(spark, data_dir).fact)
+
+
+def department_hour_matrix(spark, data_dir):
+    return B.department_hour_matrix(load_model(spark, data_dir).fact)
+
+
+def customer_scatter(spark, data_dir):
+    """Orders, basket size, reorder rate and segment of every customer, for a scatter plot."""
+    return customer_segments_rfm_proxy(spark, data_dir).select(
+        "user_id", "total_orders", "avg_basket_size", "reorder_rate", "segment")

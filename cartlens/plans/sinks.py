@@ -63,7 +63,9 @@ def clustered_fact_write(fact: DataFrame, path: str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = fact.repartitionByRange(n, *by, "order_id").sortWithinPartitions(*by)
     laid_out.write.mode("overwrite").partitionBy(*by).parquet(path)
-    return spark.read.parquet(path)
+    # Folder names carry no types, so the fact's own schema decides them.
+    order = [c for c in fact.columns if c not in by] + list(by)
+    return spark.read.schema(fact.schema).parquet(path).select(order)
 
 
 def clustered_partition_counts(stored: DataFrame,
@@ -103,9 +105,19 @@ def export_tables(model: Model) -> dict[str, DataFrame]:
 
 
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read one exported CSV back with the schema of the result it came from."""
+    """Read one exported CSV back with the schema of the result it came from. A quoted empty value
+    is an empty text, a bare one is NULL."""
     return (spark.read.schema(schema)
-            .csv(path, header=True, escape='"', quote='"', multiLine=True))
+            .csv(path, header=True, escape='"', quote='"', multiLine=True, nullValue="\u0000",
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
+
+
+def write_export(df: DataFrame, path: str) -> None:
+    """Write a result as headed CSV that keeps blanks at the edges of texts."""
+    (df.write.mode("overwrite")
+     .option("header", True).option("escape", '"').option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def csv_export_bundle(model: Model, target: str) -> DataFrame:
@@ -121,9 +133,7 @@ def csv_export_bundle(model: Model, target: str) -> DataFrame:
     for name, df in export_tables(model).items():
         out = df if name in _LARGE_EXPORTS else df.coalesce(1)
         path = f"{root}/{name}"
-        (out.write.mode("overwrite")
-         .option("header", True).option("escape", '"').option("quote", '"')
-         .csv(path))
+        write_export(out, path)
         back = read_export(spark, path, df.schema)
         counts.append(back.agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows")))
     return reduce(DataFrame.unionByName, counts)

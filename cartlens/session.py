@@ -30,7 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def build_session(master: str | None = None, app_name: str = "cartlens") -> SparkSession:
     """A session with adaptive execution on (runtime re-planning, partition coalescing and
-    skew-join splitting). Cluster settings such as the checkpoint folder come from the
+    skew-join splitting), stream state in RocksDB rather than in memory, and checkpoints removed once
+    nothing refers to them. Cluster settings such as the checkpoint folder come from the
     deployment's configuration."""
     builder = (
         SparkSession.builder.appName(app_name)
@@ -38,6 +39,9 @@ def build_session(master: str | None = None, app_name: str = "cartlens") -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)

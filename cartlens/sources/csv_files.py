@@ -162,6 +162,8 @@ def _load(spark: SparkSession, root: str, target: str, contract: bool) -> dict[s
     for table, (base, schema) in STAGING_FILES.items():
         files = delivered_files(spark, root, base)
         if not files:
+            # An earlier load's rows must not survive in a table that this delivery leaves out.
+            stored[table] = empty_table(spark, f"{out}/{table}", schema, "overwrite")
             continue
         fields = split_fields(data_lines(read_delivery_lines(spark, files)), schema)
         parsed = parse_delivery(fields, schema, contract)
@@ -172,6 +174,12 @@ def _load(spark: SparkSession, root: str, target: str, contract: bool) -> dict[s
     return stored
 
 
+def empty_table(spark: SparkSession, path: str, schema: T.StructType, mode: str) -> DataFrame:
+    """A stored staging table without rows."""
+    spark.createDataFrame([], stored_schema(schema)).write.mode(mode).partitionBy("outcome").parquet(path)
+    return spark.read.schema(stored_schema(schema)).parquet(path)
+
+
 def loaded_table(stored: DataFrame, schema: T.StructType) -> DataFrame:
     """The loaded rows of a stored staging table, with the declared columns only."""
     return stored.where(F.col("outcome") == "loaded").select(*[f.name for f in schema.fields])

@@ -20,7 +20,7 @@ from cartlens.functions.keys import join_on_keys
 from cartlens.operators.model import LINE_COLUMNS, dim_product
 from cartlens.sources import schemas as S
 from cartlens.sources.csv_files import (delivery_file_name, data_lines, number_lines, parse_delivery,
-                                       split_fields, stored_schema)
+                                       split_fields, stored_schema, empty_table)
 
 
 def _run(writer, available_now: bool = True):
@@ -49,6 +49,11 @@ def _copy_batch(target: str, ledger: str, schema: T.StructType):
     return write
 
 
+#: Spark skips files this much older than the newest it has seen. Deliveries may be back-dated, so
+#: no real file may ever be that old.
+NO_AGE_LIMIT = "36500d"
+
+
 def stage_copy_incremental(spark: SparkSession, root: str, target: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Load every delivered file not loaded before into the raw tables under ``target``.
@@ -63,7 +68,9 @@ def stage_copy_incremental(spark: SparkSession, root: str, target: str, checkpoi
     """
     out, ck = target.rstrip("/"), checkpoint.rstrip("/")
     for table, (base, schema) in S.STAGING_FILES.items():
-        reader = spark.readStream.option("pathGlobFilter", f"{base}*")
+        empty_table(spark, f"{out}/{table}", schema, "ignore")
+        reader = (spark.readStream.option("pathGlobFilter", f"{base}*")
+                  .option("maxFileAge", NO_AGE_LIMIT))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         text = reader.text(f"{root.rstrip('/')}/*/").select(
@@ -187,12 +194,12 @@ def hourly_run_stats_stream(run_stream: DataFrame, target: str, checkpoint: str,
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A delivered Parquet table (``<data_dir>/<name>.parquet`` or a folder of such files) read
-    as a stream of arriving files."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A delivered Parquet table read as a stream of arriving files: ``<data_dir>/<name>*.parquet``,
+    each a file or a folder of part files, however old."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 __all__ = [
