@@ -156,31 +156,23 @@ def possible(a_size, a_position, b_size, b_position, percent: int):
 
 
 def verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets link. Only texts in a pair are read for it."""
+    """The pairs (a, b) whose sets link. Only texts in a pair are read for it, and sets are compared
+    row by row, so that a task never holds more than two of them beside its sort buffers."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 1):
+        for part in slices(batches, 1, 1_000_000):
+            sets = [shingles(t, width).view(np.int64) for t in part.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([shingles(t, width).astype("<u8").tobytes() for t in part.column(1).to_pylist()],
-                                          pa.binary())], names=["id", "items"])
+                [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(sets))], names=["id", "items"])
 
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-ids")
-    sets = restrict(texts, ids, "left_semi").mapInArrow(build, "id long, items binary")
+    sets = restrict(texts, ids, "left_semi").mapInArrow(build, "id long, items array<long>")
     left = sets.select(F.col("id").alias("a"), F.col("items").alias("a_items"))
     right = sets.select(F.col("id").alias("b"), F.col("items").alias("b_items"))
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 2):
-            keep = []
-            for x, y in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
-                x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                common = int((y[at] == x).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            mask = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([part.column(k).filter(mask) for k in (0, 1)], names=["a", "b"])
-
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "a_items", "b_items")
-            .mapInArrow(check, "a long, b long"))
+    common = F.size(F.array_intersect("a_items", "b_items")).cast("long")
+    total = F.size("a_items").cast("long") + F.size("b_items")
+    return (pairs.join(left, "a").join(right, "b")
+            .where(common * (100 + percent) >= total * percent).select("a", "b"))
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
