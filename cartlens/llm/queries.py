@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train_on(documents.join(labels, "doc_id"))
+    model = toxicity.train_on(documents, labels)
     return toxicity.score_documents(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -238,13 +238,19 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 6, per_text:
     return ToxicityModel(model.weights, model.bias, tuple(line.tolist()))
 
 
-def train_on(labelled: DataFrame, max_rows: int = 4000) -> ToxicityModel:
-    """Fit a model on at most ``max_rows`` rows of ``labelled`` (doc_id, text, toxic), half of
-    them toxic if there are as many; which ones depends on a hash of their ids alone."""
-    rows = []
-    for label in (1, 0):
-        rows += (labelled.where(F.col("toxic") == label).select("text", "toxic", "doc_id")
-                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows // 2).collect())
+def train_on(documents: DataFrame, labels: DataFrame, max_rows: int = 4000) -> ToxicityModel:
+    """Fit a model on at most ``max_rows`` of the ``documents`` (doc_id, text) that have ``labels``
+    (doc_id, toxic), half of them toxic if there are as many; which ones depends on a hash of their
+    ids alone. Of a repeated id one text counts, and the label 1 if it has both.
+
+    The ids are chosen first, so that only the chosen texts leave their tasks."""
+    labelled = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+                .join(documents.select("doc_id"), "doc_id", "left_semi"))
+    toxic, clean = (labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
+                    .limit(max_rows // 2) for label in (1, 0))
+    rows = (documents.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect())
+    rows.sort(key=lambda r: r["doc_id"])
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 

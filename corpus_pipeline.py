@@ -21,7 +21,7 @@ from cartlens.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents with a toxicity below one half, by a model trained on the labelled ones."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train_on(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train_on(docs, labels)
     return toxicity.filter_documents(docs, model)
 
 
