@@ -50,21 +50,21 @@ def catalogue_groups(catalogue: DataFrame, keys: Sequence[str]) -> DataFrame:
         "gid", F.dense_rank().over(Window.orderBy(*order)).cast("long"))
 
 
+def flag_first_lines(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``first_line``: 1 on one line of each (order, keys), else 0. Its sum over a group is the
+    group's number of distinct orders. Runs where the order-partitioned fact sits."""
+    lines = Window.partitionBy("order_id", *keys).orderBy("order_id")
+    return fact.withColumn("first_line", (F.row_number().over(lines) == 1).cast("long"))
+
+
 def _rollup(fact: DataFrame, keys: Sequence[str], per: str | None, per_name: str) -> DataFrame:
     if per is None:
         return order_rollup(fact, keys).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("orders"), *_merged_sums())
-    # Two distinct counts in one aggregation: Spark expands each row once per distinct column
-    # and aggregates first on (keys, value), so a hot group is spread over many tasks and the
-    # fact is read once.
-    return fact.groupBy(*keys).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("items"),
-        F.sum("reordered").alias("r_sum"),
-        F.count("reordered").alias("r_n"),
-        F.count_if(F.col("reordered") == 1).alias("r_ones"),
-        F.count_distinct(per).alias(per_name),
-    )
+    per_value = flag_first_lines(fact, keys).groupBy(*keys, per).agg(
+        F.sum("first_line").alias("orders"), *_line_sums())
+    return per_value.groupBy(*keys).agg(
+        F.sum("orders").alias("orders"), *_merged_sums(), F.count(per).alias(per_name))
 
 
 def group_rollup(fact: DataFrame, keys: Sequence[str], per: str | None = None,
@@ -74,8 +74,8 @@ def group_rollup(fact: DataFrame, keys: Sequence[str], per: str | None = None,
 
     One pass over the fact. Without ``per`` lines are rolled up per (keys, order_id) where the
     order-partitioned fact sits, with no shuffle, and orders are then plain row counts. With
-    ``per`` both distinct counts run in one aggregation, whose first step is keyed by
-    (keys, value) so that a hot group is shared by many tasks.
+    ``per`` one line of each order is flagged there, and lines are then combined per (keys, value),
+    so that a hot group is shared by many tasks, before the values are counted.
 
     When the keys are product attributes and ``catalogue`` (the product dimension, broadcast)
     is given, the work runs on a numeric group id instead of the name strings, and the names

@@ -1,8 +1,9 @@
 """Star schema: product, time and customer dimensions around a wide basket-line fact.
 
 The fact is built with one shuffle join on ``order_id``. The product dimension grows with the
-catalogue, not with sales: it is joined first and broadcast when the product table is under a
-size bound (:func:`catalogue_is_small`), with a shuffle join beyond that. (Without statistics
+catalogue, not with sales: it is joined after the orders, so that no names travel through that
+shuffle, and broadcast when the product table is under a size bound (:func:`catalogue_is_small`).
+Beyond the bound it is shuffle-joined before the orders. (Without statistics
 Spark's estimate of a three-way dimension join is far too large, so left alone it would rather
 broadcast the line table.) The fact comes out hash-partitioned by ``order_id``, and every later
 aggregation keyed by order (basket sizes, per-order department sets, customer rollups) runs on
@@ -84,19 +85,19 @@ def fact_order_lines(lines: DataFrame, orders: DataFrame, products_dim: DataFram
 
     Lines without a matching order or product drop out; a line whose order id is delivered k
     times yields k rows. The product dimension is broadcast (when ``broadcast_products``, which
-    callers decide with :func:`catalogue_is_small`) and joined first, so unmatched lines are
-    removed before the order join. The order join is a shuffle (sort-merge) join on
-    ``order_id``: both sides grow with the data, and the fact comes out hash-partitioned by
-    order, which every per-order rollup downstream reuses without another shuffle.
+    callers decide with :func:`catalogue_is_small`) and joined last, so only narrow lines are
+    shuffled. The order join is a shuffle (sort-merge) join on ``order_id``: both sides grow with
+    the data, and the fact comes out hash-partitioned by order, which every per-order rollup
+    downstream reuses without another shuffle.
     """
     order_cols = orders.select("order_id", "user_id", "order_number", "order_dow",
                                "order_hour_of_day", "days_since_prior_order")
-    dim = F.broadcast(products_dim) if broadcast_products else products_dim
-    return (
-        lines.join(dim, "product_id")
-        .join(order_cols.hint("merge"), "order_id")
-        .select(*FACT_COLUMNS)
-    )
+    order_cols = order_cols.hint("merge")
+    if broadcast_products:
+        fact = lines.join(order_cols, "order_id").join(F.broadcast(products_dim), "product_id")
+    else:
+        fact = lines.join(products_dim, "product_id").join(order_cols, "order_id")
+    return fact.select(*FACT_COLUMNS)
 
 
 def basket_sizes(fact: DataFrame) -> DataFrame:

@@ -96,8 +96,8 @@ def chk_fact_grain_unique(fact: DataFrame) -> DataFrame:
     """Fact rows beyond one per (order, product, source tag); a NULL in the triple is a violation."""
     keys = ["order_id", "product_id", "eval_set"]
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    distinct = fact.where(complete).select(*keys).distinct().agg(F.count(F.lit(1))).scalar()
-    return _one(fact, F.count(F.lit(1)) - distinct)
+    grains = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return _one(grains, F.coalesce(F.sum(F.col("n") - complete.cast("long")), F.lit(0)))
 
 
 def _unpivot(wide: DataFrame, names) -> DataFrame:

@@ -200,17 +200,17 @@ def assortment_by_department_depth(spark, data_dir):
 
 def assortment_cross_selling(spark, data_dir, min_orders: int = 100, n: int = 15):
     m = load_model(spark, data_dir)
-    return A.assortment_cross_selling(m.fact, "department", min_orders, n, catalogue=m.dim_product)
+    return A.assortment_cross_selling(m.fact, "department", min_orders, n)
 
 
 def aisle_cross_selling(spark, data_dir, min_orders: int = 100, n: int = 15):
     m = load_model(spark, data_dir)
-    return A.aisle_cross_selling(m.fact, min_orders, n, catalogue=m.dim_product)
+    return A.aisle_cross_selling(m.fact, min_orders, n)
 
 
 def cross_selling_pair_share(spark, data_dir, min_orders: int = 1000, n: int = 20):
     m = load_model(spark, data_dir)
-    return A.cross_selling_pair_share(m.fact, min_orders, n, catalogue=m.dim_product)
+    return A.cross_selling_pair_share(m.fact, min_orders, n)
 
 
 def product_pareto_ranks(spark, data_dir):
@@ -266,7 +266,7 @@ def department_day_matrix(spark, data_dir):
 
 def co_purchase_matrix(spark, data_dir):
     m = load_model(spark, data_dir)
-    return co_purchase_long(m.fact, "department", m.dim_product)
+    return co_purchase_long(m.fact)
 
 
 def approx_volume_measures(spark, data_dir):
@@ -376,7 +376,7 @@ def basket_size_head(spark, data_dir, n: int = 20):
 def cross_selling_pair_labels(spark, data_dir, n: int = 10):
     """The ``n`` department pairs most often bought together, each as one ``a + b`` label."""
     m = load_model(spark, data_dir)
-    pairs = A.assortment_cross_selling(m.fact, n=n, catalogue=m.dim_product)
+    pairs = A.assortment_cross_selling(m.fact, n=n)
     return pairs.select(F.concat_ws(" + ", "dept_a", "dept_b").alias("pair"), "co_orders", "pct_baskets")
 
 

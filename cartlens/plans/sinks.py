@@ -20,6 +20,7 @@ from cartlens.operators import quality as Q
 from cartlens.operators import repurchase as R
 from cartlens.operators.model import Model
 from cartlens.operators.quality import row_counts
+from cartlens.sources.tables import staging_from_dict
 
 
 def _write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -100,7 +101,7 @@ def export_tables(model: Model) -> dict[str, DataFrame]:
         "reorder_top_products": R.reorder_top_products(fact, catalogue=cat),
         "customer_segment_summary": C.customer_segment_summary(model.dim_customer),
         "assortment_long_tail": A.assortment_long_tail(fact),
-        "assortment_cross_selling": A.assortment_cross_selling(fact, catalogue=model.dim_product),
+        "assortment_cross_selling": A.assortment_cross_selling(fact),
     }
 
 
@@ -150,11 +151,15 @@ class BuildResult:
 
 
 def gated_build(model: Model, model_dir: str, export_dir: str | None) -> BuildResult:
-    """Store the model, run the nine checks on it and export only if all of them pass.
+    """Store the six input tables and the model built from them, run the nine checks on what is
+    stored and export only if all of them pass.
 
-    The checks run on the stored tables, so the fact is built once. On any violation nothing
-    is written under ``export_dir``.
+    Checks, model and exports so see the same inputs, and the fact is built once. On any violation
+    nothing is written under ``export_dir``.
     """
+    inputs = {name: _write_parquet(df, f"{model_dir.rstrip('/')}/{name}")
+              for name, df in model.staging.as_dict().items()}
+    model = Model(staging_from_dict(inputs))
     stored = materialize_model(model, model_dir)
     spark = stored["fact_order_lines"].sparkSession
     stored_model = _StoredModel(model, stored)
@@ -203,7 +208,7 @@ def publish_reporting_views(model: Model) -> DataFrame:
                            for x in (F.lit(a), F.lit(p))])
     segments = spark.table("v_customer_segments").withColumn("segment", plain[F.col("segment")])
     C.summarize_segments(segments, with_departments=False).createOrReplaceTempView("v_segment_summary")
-    A.cross_selling_pair_share(fact, catalogue=model.dim_product).createOrReplaceTempView("v_cross_selling")
+    A.cross_selling_pair_share(fact).createOrReplaceTempView("v_cross_selling")
     C.customer_cohort_retention(model.staging.orders).createOrReplaceTempView("v_retention")
     parts = [spark.table(v).agg(F.lit(v).alias("view_name"), F.count(F.lit(1)).alias("n_rows"))
              for v in VIEW_NAMES]
@@ -214,7 +219,6 @@ def cloud_model_build(spark: SparkSession, raw_target: str, model_target: str) -
     """Build and store the four analytics tables from the raw tables loaded by
     :func:`cartlens.sources.csv_files.cloud_stage_load`; return ``tbl, n`` sorted by name."""
     from cartlens.sources.csv_files import raw_tables
-    from cartlens.sources.tables import staging_from_dict
     model = Model(staging_from_dict(raw_tables(spark, raw_target)))
     stored = materialize_model(model, model_target)
     return row_counts({name.upper(): df for name, df in stored.items()})

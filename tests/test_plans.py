@@ -47,3 +47,15 @@ def test_jobs_read_only_needed_columns(spark, sf001):
     plan = plan_of(jobs.kpi_by_dow(spark, sf001))
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint>" in plan
     assert os.path.basename(sf001) == "sf0.01"
+
+
+def test_names_stay_out_of_the_order_shuffle(spark, sf001):
+    plan = plan_of(jobs.fact_order_lines(spark, sf001))
+    # The catalogue joins above the order join, so the plan names it first.
+    assert plan.index("BroadcastHashJoin [product_id") < plan.index("SortMergeJoin [order_id")
+
+
+def test_department_kpis_count_orders_in_place(spark, sf001):
+    plan = plan_of(jobs.kpi_by_department(spark, sf001))
+    assert "Expand" not in plan
+    assert plan.count("SortMergeJoin [order_id") == plan.count("Window [row_number")
