@@ -39,6 +39,8 @@ WINDOW = 24
 LANDMARKS = 400
 #: Words a worker remembers before it starts afresh.
 MEMORY = 600_000
+#: Characters of text whose words are scored together.
+RUN = 2_000_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LONE_LETTERS = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
@@ -291,9 +293,20 @@ class Judge:
         self.known: dict[str, float] = {}
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
+        """Probability of each text. Words of about ``RUN`` characters are held at a time."""
+        out, run, size = [np.zeros(0)], [], 0
+        for text in texts:
+            run.append(text or "")
+            size += len(run[-1])
+            if size >= RUN:
+                out.append(self.run_scores(run))
+                run, size = [], 0
+        return np.concatenate([*out, self.run_scores(run)])
+
+    def run_scores(self, texts: list[str]) -> np.ndarray:
         if len(self.known) > MEMORY:
             self.known.clear()
-        found = [set(tokens(t or "")) for t in texts]
+        found = [set(tokens(t)) for t in texts]
         new = list({w for words in found for w in words if w not in self.known})
         self.known.update(zip(new, self.model.word_scores(new).tolist()))
         best = [nlargest(2, [*map(self.known.__getitem__, words), LOWEST, LOWEST]) for words in found]
