@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from heapq import nlargest
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +36,8 @@ DECAY = 0.5
 #: Longer words are read in overlapping windows of this many letters.
 WINDOW = 24
 LANDMARKS = 400
-#: Words a worker remembers before it starts afresh.
-MEMORY = 600_000
+#: Characters of the words that a worker remembers before it starts afresh.
+MEMORY = 4_000_000
 #: Characters of text whose words are scored together.
 RUN = 2_000_000
 
@@ -275,14 +274,14 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def filter_documents(documents: DataFrame, model: ToxicityModel, below: float = 0.5) -> DataFrame:
     """The rows of ``documents``, with all their columns, whose ``text`` scores under ``below``."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    at = documents.columns.index("text")
 
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = Judge(shared.value)
-        for texts in parts:
-            yield pd.Series(judge.scores(texts), dtype="float64")
+        for part in slices(batches, at):
+            yield part.filter(pa.array(judge.scores(part.column(at).to_pylist()) < below))
 
-    return documents.where(score(F.col("text")) < below)
+    return documents.mapInArrow(keep, documents.schema)
 
 
 class Judge:
@@ -291,6 +290,7 @@ class Judge:
     def __init__(self, model: ToxicityModel):
         self.model = model
         self.known: dict[str, float] = {}
+        self.held = 0
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """Probability of each text. Words of about ``RUN`` characters are held at a time."""
@@ -304,10 +304,12 @@ class Judge:
         return np.concatenate([*out, self.run_scores(run)])
 
     def run_scores(self, texts: list[str]) -> np.ndarray:
-        if len(self.known) > MEMORY:
+        if self.held > MEMORY:
             self.known.clear()
+            self.held = 0
         found = [set(tokens(t)) for t in texts]
         new = list({w for words in found for w in words if w not in self.known})
         self.known.update(zip(new, self.model.word_scores(new).tolist()))
+        self.held += sum(map(len, new))
         best = [nlargest(2, [*map(self.known.__getitem__, words), LOWEST, LOWEST]) for words in found]
         return self.model.probability(np.array(best).reshape(-1, 2))
