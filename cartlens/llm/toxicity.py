@@ -78,8 +78,7 @@ def instances(word: str) -> list[str]:
 def tokens(text: str) -> list[str]:
     """Lower-case tokens between white space; lone letters in a row become one token."""
     found = text.lower().split()
-    lone = [len(w) == 1 for w in found]
-    if sum(lone) < 3:
+    if [*map(len, found)].count(1) < 3:
         return found
     return found + [m[0].replace(" ", "") for m in LONE_LETTERS.finditer(" ".join(found))]
 
@@ -308,7 +307,7 @@ class Judge:
             self.known.clear()
             self.held = 0
         found = [set(tokens(t)) for t in texts]
-        new = list({w for words in found for w in words if w not in self.known})
+        new = list(set().union(*found).difference(self.known))
         self.known.update(zip(new, self.model.word_scores(new).tolist()))
         self.held += sum(map(len, new))
         best = [nlargest(2, [*map(self.known.__getitem__, words), LOWEST, LOWEST]) for words in found]
