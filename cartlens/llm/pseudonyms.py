@@ -86,16 +86,20 @@ def account(text: str, key: bytes) -> str | None:
     return re.sub(r"\S", lambda _: next(new), text)
 
 
+#: All network masks, 128.0.0.0 to 255.255.255.255.
+MASKS = {(1 << 32) - (1 << k) for k in range(32)}
+
+
 def address(text: str, key: bytes) -> str | None:
-    """IPv4 addresses; those of the machine itself, and masks, stay."""
+    """IPv4 addresses; those of the machine itself (0.x and 127.x), and masks, stay."""
     parts = [int(p) for p in text.split(".")]
-    usable = lambda p: max(p) <= 255 and 1 <= p[0] <= 223 and p[0] != 127
-    if not usable(parts):
+    usable = lambda v: v >> 24 not in (0, 127) and v not in MASKS
+    if max(parts) > 255 or not usable(value := int.from_bytes(bytes(parts), "big")):
         return None
     while True:
-        value = permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, "address")
-        if usable(parts := [*value.to_bytes(4, "big")]):
-            return ".".join(map(str, parts))
+        value = permute(value, 1 << 32, key, "address")
+        if usable(value):
+            return ".".join(map(str, value.to_bytes(4, "big")))
 
 
 def phone(text: str, key: bytes) -> str | None:
@@ -161,6 +165,8 @@ def secret(text: str, key: bytes) -> str:
     return permute_characters(text, key, "secret")
 
 
+IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+
 #: What to look for, in this order where two start at the same place. Only the group named like
 #: the kind is replaced.
 KINDS = {
@@ -170,10 +176,12 @@ KINDS = {
     "access_key": (r"\b(?:AKIA|ASIA)(?P<access_key>[A-Z0-9]{16})\b", secret),
     "account": (r"\b(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", account),
     "date": (r"(?<![\d./-])(?P<date>\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}([./-])\d{2}\2\d{4})(?![\d/-])", date),
-    "address": (r"(?<![\d.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)", address),
+    "address": (rf"(?<![\d.])(?P<address>{IPV4})", address),
     "social_security": (r"(?<![\d-])(?P<social_security>\d{3}-\d{2}-\d{4})(?![\d-])", social_security),
     "card": (r"(?<![\d-])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])", card),
-    "phone": (r"(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
+    # An address may follow a phone number and is no part of it.
+    "phone": (r"(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}"
+              rf"(?:(?! {IPV4})[ .-]?\d{{2,4}}){{1,4}}"
               r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)", phone),
 }
 

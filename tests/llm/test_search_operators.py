@@ -133,6 +133,18 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (got[1]["text"], got[1]["kinds"], got[2]["text"], got[3]["text"]) == (new, "x", None, "")
 
 
+def test_all_addresses_but_the_machines_own_and_masks_get_pseudonyms():
+    # Made-up addresses and phone number.
+    values = ["233.254.104.120", "240.56.125.154", "255.1.2.3", "224.0.0.1", "8.8.4.4"]
+    new = [pseudonyms.pseudonymize(v, b"k") for v in values]
+    assert all(kinds == ["address"] for _, kinds in new) and not {n for n, _ in new} & {*values}
+    many = [pseudonyms.address(f"{k}.1.2.3", b"k") for k in range(1, 256) if k != 127]
+    assert len({*many}) == 254 and max(int(a.split(".")[0]) for a in many) > 223
+    for kept in ("0.1.2.3", "127.0.0.1", "255.255.240.0", "255.255.255.255", "256.1.2.3"):
+        assert pseudonyms.pseudonymize(kept, b"k") == (kept, [])
+    assert pseudonyms.pseudonymize("+1 (826) 555-4081 190.137.223.204", b"k")[1] == ["phone", "address"]
+
+
 def test_page_text(spark):
     page = ("<html><head><title>t</title><script>var a='<p>';</script></head><body><nav><a href=x>Menu</a></nav>"
             "<div class='wrap'><div class=sidebar>Side</div><div class='post n{0}'><h2>Head &amp; {0}</h2><p>First\n one<br>more"
