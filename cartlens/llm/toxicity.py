@@ -169,8 +169,11 @@ UNSURE = ToxicityModel(np.zeros(1 << 18, np.float32), 0.0, (0.0, 0.0, 0.0))
 
 
 def train(texts: list[str | None], toxic: list[int], rounds: int = 6, per_text: int = 3,
-          seed: int = 7) -> ToxicityModel:
-    """Fit a model on whole labelled texts. Without labels of both kinds every text scores 0.5."""
+          seed: int = 7, toxic_share: float | None = None) -> ToxicityModel:
+    """Fit a model on whole labelled texts. Without labels of both kinds every text scores 0.5.
+
+    ``toxic_share`` is the share of toxic texts where the model will be used, if the given texts
+    were chosen by label and have another one; probabilities are fitted to it."""
     y = np.array(toxic, bool)
     if not len(y) or y.all() or not y.any():
         return UNSURE
@@ -225,15 +228,18 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 6, per_text:
         score = model.word_scores(list(names))
     if model is None:
         return UNSURE
-    # Platt scaling of each text's two highest scores.
+    # Platt scaling of each text's two highest scores, each label weighted to its real share.
     ranked = score[flat[np.lexsort((-score[flat], owner))]]
     second = np.where(np.diff(np.r_[starts, len(flat)]) > 1, ranked[np.minimum(starts + 1, len(flat) - 1)], LOWEST)
     x = np.column_stack([ranked[starts], second, np.ones(len(starts))])
     goal = np.where(y, (y.sum() + 1) / (y.sum() + 2), 1 / ((~y).sum() + 2))
+    real = y.mean() if toxic_share is None else toxic_share
+    weight = np.where(y, real / y.mean(), (1 - real) / (1 - y.mean()))
     line = np.array([1.0, 0.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(3), x.T @ (goal - p) - 1e-3 * line)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(3),
+                               x.T @ (weight * (goal - p)) - 1e-3 * line)
         line = line + step * min(1.0, 5 / np.abs(step).max())
     return ToxicityModel(model.weights, model.bias, tuple(line.tolist()))
 
@@ -241,17 +247,20 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 6, per_text:
 def train_on(documents: DataFrame, labels: DataFrame, max_rows: int = 4000) -> ToxicityModel:
     """Fit a model on at most ``max_rows`` of the ``documents`` (doc_id, text) that have ``labels``
     (doc_id, toxic), half of them toxic if there are as many; which ones depends on a hash of their
-    ids alone. Of a repeated id one text counts, and the label 1 if it has both.
+    ids alone. Of a repeated id one text counts, and the label 1 if it has both. Probabilities are
+    fitted to the share of toxic ones among all labelled documents.
 
     The ids are chosen first, so that only the chosen texts leave their tasks."""
     labelled = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
                 .join(documents.select("doc_id"), "doc_id", "left_semi"))
+    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = (labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
                     .limit(max_rows // 2) for label in (1, 0))
     rows = (documents.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect())
     rows.sort(key=lambda r: r["doc_id"])
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows])
+    return train([r["text"] for r in rows], [r["toxic"] for r in rows],
+                 toxic_share=counts.get(1, 0) / max(1, sum(counts.values())))
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -117,6 +117,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train([], []).probability(np.array([[1.0, 1.0]])) == 0.5
 
 
+def test_toxicity_follows_the_real_share_of_labels(spark):
+    # Made-up texts whose labels can't be told from their words: one in ten is toxic.
+    rng = random.Random(0)
+    texts = [t for t, toxic in zip(*made_up_texts(1600, 1)) if not toxic]
+    documents = spark.createDataFrame([*enumerate(texts[:1000])], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(rng.random() < 0.1)) for k in range(1000)], "doc_id long, toxic int")
+    model = toxicity.train_on(documents, labels, max_rows=120)
+    assert (toxicity.Judge(model).scores(texts[1000:]) >= 0.5).mean() < 0.3
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     values = ["4785380592391139", "152.143.123.131", "+1 (980) 555-6268", "jo.doe42@mail8.example.com", "1987-02-28",
