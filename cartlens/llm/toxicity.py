@@ -49,10 +49,15 @@ EDGE = 63
 LOWEST = -2.0
 
 
+#: Triples of a to z and the Latin-1 letters have a weight each; all others share ``HASHED`` more.
+PLAIN, HASHED = 1 << 18, 1 << 19
+MIX = np.int32(-1640531527)
+
+
 def _codes() -> np.ndarray:
-    """A code of 1..62 for every character below U+0250, so that a triple fits 18 bits: a to z,
-    then the Latin-1 letters from U+00DF on one by one; all others share the rest."""
-    codes = np.array([59 + c % 4 for c in range(0x250)], np.int32)
+    """A code of 1..62 for every character below U+0100, so that a triple fits 18 bits: a to z,
+    then the letters from U+00DF on one by one; all others share the rest."""
+    codes = np.array([59 + c % 4 for c in range(0x100)], np.int32)
     codes[ord("a"):ord("z") + 1] = range(1, 27)
     codes[0xDF:0xFF] = range(27, 59)
     return codes
@@ -92,7 +97,9 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     flat = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     rows = np.repeat(np.arange(len(words)), sizes)
     places = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    grid[rows, places + 1] = CODES[np.where(flat < len(CODES), flat, flat % 16)]
+    # Letters of other scripts stand for themselves.
+    other = flat >= len(CODES)
+    grid[rows, places + 1] = np.where(other, flat, CODES[np.where(other, 0, flat)])
     grid[:, 0] = EDGE
     grid[np.arange(len(words)), sizes + 1] = EDGE
     width = longest - 4
@@ -100,6 +107,9 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for one, two, skipped in GAPS:
         a, b, c = grid[:, :width], grid[:, one:one + width], grid[:, one + two:one + two + width]
         codes.append(a << 12 | b << 6 | c)
+        if other.any():
+            mixed = (((a * MIX + b) * MIX + c) * MIX).view(np.uint32) >> 13
+            codes[-1] = np.where((a | b | c) > EDGE, PLAIN + mixed.astype(np.int32), codes[-1])
         weights.append((c > 0) * np.float32(DECAY ** skipped))
     weights = np.concatenate(weights, axis=1)
     norm = np.sqrt((weights ** 2).sum(axis=1, keepdims=True))
@@ -139,7 +149,7 @@ def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1
 @dataclass(frozen=True)
 class ToxicityModel:
     """A weight for each letter triple, the machine's bias and the line that turns a document's two
-    highest word scores into log odds. One megabyte, whatever it was trained on."""
+    highest word scores into log odds. Three megabytes, whatever it was trained on."""
 
     weights: np.ndarray
     bias: float
@@ -165,7 +175,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(highest @ self.line[:2] + self.line[2], -30, 30)))
 
 
-UNSURE = ToxicityModel(np.zeros(1 << 18, np.float32), 0.0, (0.0, 0.0, 0.0))
+UNSURE = ToxicityModel(np.zeros(PLAIN + HASHED, np.float32), 0.0, (0.0, 0.0, 0.0))
 
 
 def train(texts: list[str | None], toxic: list[int], rounds: int = 6, per_text: int = 3,
@@ -222,7 +232,7 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 6, per_text:
         keep = values > 1e-6 * values[-1]
         project = vectors[:, keep] / np.sqrt(values[keep])
         w, bias = fit_svm(kernel @ project, np.where(label, 1.0, -1.0), share)
-        weights = np.zeros(1 << 18, np.float32)
+        weights = np.zeros(PLAIN + HASHED, np.float32)
         weights[used] = base.T @ (project @ w)
         model = ToxicityModel(weights, bias, (1.0, 0.0, 0.0))
         score = model.word_scores(list(names))

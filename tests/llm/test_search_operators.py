@@ -117,6 +117,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train([], []).probability(np.array([[1.0, 1.0]])) == 0.5
 
 
+def test_toxicity_tells_words_of_other_scripts_apart():
+    # Made-up texts, written with Korean and with Chinese characters.
+    for first in (0xAC00, 0x4E00):
+        letters = {ord("a") + k: first + 4 * k for k in range(26)}
+        (texts, toxic), (others, expected) = made_up_texts(400, 1), made_up_texts(200, 2)
+        model = toxicity.train([t.translate(letters) for t in texts], toxic)
+        found = toxicity.Judge(model).scores([t.translate(letters) for t in others]) >= 0.5
+        assert (found == expected).mean() >= 0.97
+
+
 def test_toxicity_follows_the_real_share_of_labels(spark):
     # Made-up texts whose labels can't be told from their words: one in ten is toxic.
     rng = random.Random(0)
