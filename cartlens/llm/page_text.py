@@ -178,7 +178,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             for source, winners in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
                 page = Page(source or "")
                 known = set(page.paths)
-                texts.append(page.text(next((w for w in winners or [] if w in known), None) or page.best()))
+                # A page may hold its host's container and leave it empty.
+                found = (page.text(w) for w in winners or [] if w in known)
+                texts.append(next(filter(None, found), None) or page.text(page.best()))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 

@@ -175,3 +175,11 @@ def test_page_text(spark):
     got = {r["page_id"]: r["text"] for r in page_text.extract_pages(df).collect()}
     assert got == {**{k: f"Head & {k}\nFirst one more\nSecond bold {k}" for k in range(3)}, 7: "alone", 8: "", 9: ""}
     assert page_text.extract_pages(df.limit(0)).count() == 0
+
+
+def test_page_with_an_empty_container_keeps_its_text(spark):
+    rows = [(k, "http://a.example.com/", f"<article><p>Story {k}</article>") for k in range(3)]
+    rows.append((3, "http://a.example.com/", "<article></article><div class=story><p>Told elsewhere</div>"))
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.extract_pages(df).collect()}
+    assert got == {0: "Story 0", 1: "Story 1", 2: "Story 2", 3: "Told elsewhere"}
