@@ -26,12 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates (shingles of five
+    """Keep one row, with the smallest id, of each group of near duplicates (shingles of five
     words, Jaccard similarity of 0.8 or more), and all documents without words or id."""
-    groups = set_join.near_duplicate_groups(docs, width=5, percent=80)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return kept
+    # Ids may repeat, so each row gets a key of its own; stored, as it could change when read again.
+    key = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    rows = stored(docs.withColumn("row_key", key), "keyed-documents")
+    groups = set_join.near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"), width=5, percent=80)
+    members = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id")
+                     .join(rows.select("row_key", "doc_id"), "row_key"), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    dropped = members.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key")
+    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,3 +20,11 @@ def test_stages_keep_clean_documents(spark, data_root):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert packed.select("doc_id").distinct().count() == sizes[-1]
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").count() == 0
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    story, other = "one two three four five six seven", "a text that nobody else has written so far"
+    rows = [(1, story), (1, story), (2, story), (2, other), (3, None), (None, story)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, story), (2, other), (3, None), (None, story)]))
