@@ -7,8 +7,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import (chat, packing, page_text, prefix_bpe, pseudonyms, set_join, token_store, top_inner, toxicity,
-                          vector_join)
+from cartlens.llm import (chat, neighbour_vote, packing, page_text, prefix_bpe, pseudonyms, set_join, token_alignment,
+                          token_store, top_inner, toxicity, vector_join, zone_search)
 from cartlens.llm.staging import new_folder
 from cartlens.llm.tokens import tokenizer_file
 from cartlens.sources.tables import read_table
@@ -89,3 +89,27 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize_documents(documents, pseudonym_key(spark))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of all documents by their nearest labelled ones, from four fifths of the labels."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
+    model = neighbour_vote.fit_on(documents, labels, "quality")
+    return neighbour_vote.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece tokenizer over all documents."""
+    return token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"),
+                                            tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def mined_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding among all. Every seventh one counts with the next
+    label, as if mislabelled."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", "embedding", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"))
+    return zone_search.hard_negatives(vectors, vectors.where(F.col("vec_id") % 50 == 0))
