@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Characters permuted as one value. Half of that takes under 200 bits, so that a digest of 512 bits
+#: covers it evenly.
+BLOCK = 64
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 
@@ -40,15 +43,31 @@ def permute(value: int, size: int, key: bytes, format_name: str) -> int:
 
 
 def permute_characters(text: str, key: bytes, format_name: str) -> str:
-    """Replace digits by digits and ASCII letters by letters of their case, as one value; other
-    characters stay."""
+    """Replace digits by digits and ASCII letters by letters of their case; other characters stay.
+
+    A longer text is taken in blocks that are permuted twice, forwards and backwards. Each block
+    also depends on those before it, so every character decides about all others."""
+    blocks = [text[k:k + BLOCK] for k in range(0, len(text), BLOCK)]
+    if len(blocks) == 1:
+        return permute_block(text, key, format_name)
+    for step in (1, -1):
+        seen = hashlib.blake2b(f"{format_name}|{len(text)}|{step}".encode(), key=key)
+        for k in range(len(blocks))[::step]:
+            blocks[k] = permute_block(blocks[k], key, f"{format_name}|{seen.hexdigest()}")
+            seen.update(blocks[k].encode())
+    return "".join(blocks)
+
+
+def permute_block(text: str, key: bytes, format_name: str) -> str:
+    """Permute up to ``BLOCK`` characters as one value."""
     kinds = [next((a for a in (DIGITS, LOWER, LOWER.upper()) if c in a), c) for c in text]
     value, size = 0, 1
     for c, kind in zip(text, kinds):
         value, size = value * len(kind) + kind.index(c), size * len(kind)
     if size == 1:
         return text
-    value, out = permute(value, size, key, f"{format_name}|{re.sub('[0-9]', '0', re.sub('[a-z]', 'a', re.sub('[A-Z]', 'A', text)))}"), []
+    pattern = re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
+    value, out = permute(value, size, key, f"{format_name}|{pattern}"), []
     for kind in reversed(kinds):
         value, k = divmod(value, len(kind))
         out.append(kind[k])
