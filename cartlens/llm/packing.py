@@ -83,7 +83,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(tokenizer).encode
+        encode_text, forget = encoder(tokenizer).encode, encoder(tokenizer).forget
         for part in slices(batches, 1):
             rows = []
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
@@ -97,6 +97,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        forget()
 
     return documents.select("doc_id", "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

@@ -81,7 +81,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str, end_id: i
         doc_ids: list[int] = []
         parts: list[bytes] = []
         held = 0
-        encode_text = encoder(tokenizer).encode
+        encode_text, forget = encoder(tokenizer).encode, encoder(tokenizer).forget
 
         def row() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(parts), "<u4")
@@ -103,6 +103,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str, end_id: i
                     doc_ids, parts, held, chunk = [], [], 0, chunk + 1
         if parts:
             yield row()
+        forget()
 
     (documents.select("doc_id", "text").repartitionByRange("doc_id")
      .sortWithinPartitions("doc_id", "text").mapInArrow(encode, SCHEMA)

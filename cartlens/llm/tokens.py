@@ -18,8 +18,9 @@ from functools import lru_cache
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: How the byte-level split cuts a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces a worker remembers before it starts afresh (about 150 MB).
-MEMORY = 600_000
+#: Bytes of pieces and ids that a worker remembers before it starts afresh, with what Python needs
+#: to hold each, and the longest piece worth keeping.
+MEMORY, OVERHEAD, LONGEST = 100_000_000, 200, 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,6 +56,7 @@ class PieceIds(dict):
         import regex
 
         super().__init__()
+        self.held = 0
         self.tokenizer = load_tokenizer(path)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -73,11 +75,18 @@ class PieceIds(dict):
             return b""
         if piece.isascii() and piece.isalpha():
             ids = [t.id for t in self.tokenize(self.symbols[32] + piece)]
-            found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            found = struct.pack(f"<{len(ids)}I", *ids)
         else:
-            found = self[piece] = self.of(" " + piece)
+            found = self.of(" " + piece)
+        if len(piece) <= LONGEST:
+            self[piece] = found
+            self.held += OVERHEAD
         return found
 
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
     def of(self, text: str) -> bytes:
         if self.needs_all(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -92,11 +101,12 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.known = PieceIds(path)
+        self.forget = self.known.forget
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a null text counts as empty."""
-        if len(self.known) > MEMORY:
-            self.known.clear()
+        if self.known.held > MEMORY:
+            self.known.forget()
         known, text = self.known, text or ""
         known.lone = True
         first, *rest = text.split(" ")
@@ -109,5 +119,6 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """One encoder per worker process and file."""
+    """One encoder per worker process and file. Tasks should let it ``forget`` its pieces when they
+    end: workers live on, and what follows needs their memory."""
     return TextEncoder(path)

@@ -38,8 +38,8 @@ WINDOW = 24
 LANDMARKS = 400
 #: Characters of the words that a worker remembers before it starts afresh.
 MEMORY = 4_000_000
-#: Characters of text whose words are scored together.
-RUN = 2_000_000
+#: Characters of text whose words are scored together, and words whose triples are held at a time.
+RUN, TOGETHER = 2_000_000, 4_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LONE_LETTERS = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
@@ -162,8 +162,8 @@ class ToxicityModel:
         flat = [p for some in parts for p in some]
         out = np.full(len(words), LOWEST)
         scores = []
-        for at in range(0, len(flat), 20_000):
-            codes, weights = triples(flat[at:at + 20_000])
+        for at in range(0, len(flat), TOGETHER):
+            codes, weights = triples(flat[at:at + TOGETHER])
             scores.append((self.weights[codes] * weights).sum(axis=1) + self.bias)
         if flat:
             owner = np.repeat(np.arange(len(words)), [len(p) for p in parts])
@@ -178,9 +178,14 @@ class ToxicityModel:
 UNSURE = ToxicityModel(np.zeros(PLAIN + HASHED, np.float32), 0.0, (0.0, 0.0, 0.0))
 
 
-def train(texts: list[str | None], toxic: list[int], rounds: int = 6, per_text: int = 3,
-          seed: int = 7, toxic_share: float | None = None) -> ToxicityModel:
-    """Fit a model on whole labelled texts. Without labels of both kinds every text scores 0.5.
+def train(texts: list[str | None], toxic: list[int], **options) -> ToxicityModel:
+    """Fit a model on whole labelled texts; see :func:`train_on_words`."""
+    return train_on_words([tokens(t or "") for t in texts], toxic, **options)
+
+
+def train_on_words(bags: list[list[str]], toxic: list[int], rounds: int = 6, per_text: int = 3,
+                   seed: int = 7, toxic_share: float | None = None) -> ToxicityModel:
+    """Fit a model on the tokens of labelled texts. Without labels of both kinds every text scores 0.5.
 
     ``toxic_share`` is the share of toxic texts where the model will be used, if the given texts
     were chosen by label and have another one; probabilities are fitted to it."""
@@ -189,8 +194,7 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 6, per_text:
         return UNSURE
     rng = np.random.default_rng(seed)
     number: dict[str, int] = {}
-    words = [np.unique([number.setdefault(w, len(number)) for w in tokens(t or "")] or [-1]).astype(int)
-             for t in texts]
+    words = [np.unique([number.setdefault(w, len(number)) for w in bag] or [-1]).astype(int) for bag in bags]
     names = np.array([*number, ""], dtype=object)  # the last stands for texts without words
     owner, flat = np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate(words) % len(names)
     in_toxic = np.bincount(flat, y[owner], len(names))
@@ -260,17 +264,26 @@ def train_on(documents: DataFrame, labels: DataFrame, max_rows: int = 4000) -> T
     ids alone. Of a repeated id one text counts, and the label 1 if it has both. Probabilities are
     fitted to the share of toxic ones among all labelled documents.
 
-    The ids are chosen first, so that only the chosen texts leave their tasks."""
+    The ids are chosen first, and only the distinct tokens of the chosen texts leave their tasks."""
     labelled = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
                 .join(documents.select("doc_id"), "doc_id", "left_semi"))
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = (labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
                     .limit(max_rows // 2) for label in (1, 0))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect())
+    texts = (documents.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, 2):
+            words = [" ".join(sorted(set(tokens(t or "")))) for t in part.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(words, pa.string())],
+                                             names=["doc_id", "toxic", "words"])
+
+    rows = texts.select("doc_id", F.col("toxic").cast("int"), "text").mapInArrow(
+        distinct, "doc_id long, toxic int, words string").collect()
     rows.sort(key=lambda r: r["doc_id"])
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows],
-                 toxic_share=counts.get(1, 0) / max(1, sum(counts.values())))
+    return train_on_words([r["words"].split() for r in rows], [r["toxic"] for r in rows],
+                          toxic_share=counts.get(1, 0) / max(1, sum(counts.values())))
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
