@@ -9,8 +9,8 @@ prefixes are indexed. The join skips work by relations between sets:
   position bound the overlap that is still possible, so whole blocks are skipped.
 * Jaccard distance is a metric. In every index list each set is first compared with the list's
   leader, its smallest id. Sets that link with a leader have their answer from it: they are in its
-  group, and pairs within a group are never compared. Only lists that still hold several groups are
-  looked at again, pair by pair across groups.
+  group, and pairs within a group are never compared. Long lists that still hold several groups get
+  further leaders. What then still meets across groups is compared pair by pair.
 
 How rare a shingle is comes from hashed counters over all texts. Their number follows the input up
 to a fixed bound. They only set the order, so a collision can cost time but never a link.
@@ -32,6 +32,8 @@ from cartlens.llm.staging import slices, stored
 MAX_BITS = 24
 #: Ids of 8 bytes that are broadcast at most (16 MB).
 MAX_BROADCAST_IDS = 2_000_000
+#: Lists with more members than this get further leaders while they hold several groups.
+CROWDED, MORE_LEADERS = 12, 6
 #: Counters travel in parts of this many.
 PART = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -206,10 +208,20 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     near = stored(near, "leader-pairs")
     links = stored(verify(near, texts, width, percent), "leader-links")
     groups = stored(components(links), "leader-groups")
+    # Pairs across the groups of a crowded list would be many. Further leaders, one for each list at a
+    # time, first join what belongs together.
+    for _ in range(MORE_LEADERS):
+        next_pairs = stored(further_leader_pairs(lists, groups, percent).distinct().join(
+            near, ["a", "b"], "left_anti"), "further-leader-pairs")
+        if not next_pairs.limit(1).count():
+            break
+        near = near.union(next_pairs)
+        links = links.union(stored(verify(next_pairs, texts, width, percent), "further-leader-links"))
+        groups = stored(components(links), "leader-groups")
 
     # What is left to compare: members of different groups that meet in a list. A set also visits
     # the next band's list if its position leaves room for any set there.
-    grouped = lists.join(groups, "id", "left").withColumn("root", F.coalesce("component_id", "id")).drop("component_id")
+    grouped = with_roots(lists, groups)
     largest = (F.col("size") - F.col("position")) * (100 + percent) / percent - F.col("size")
     next_band = F.when(largest >= F.pow(F.lit(100 / percent), F.col("band") + 1) * (1 - 1e-6), F.col("band") + 1)
     probes = grouped.withColumn("home", F.col("band")).withColumn("band", F.explode(F.array("band", next_band)))
@@ -228,6 +240,26 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
                     F.coalesce("component_id", "head", "id").alias("component_id")))
 
 
+def with_roots(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each set's ``root``: its group, or itself."""
+    return lists.join(groups, "id", "left").withColumn("root", F.coalesce("component_id", "id")).drop("component_id")
+
+
+def further_leader_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), larger id first, of a new leader with all members of other groups, for each
+    crowded list with several groups. The leader comes from one of these groups, by a hash."""
+    grouped = with_roots(lists, groups)
+    pick = F.xxhash64("root", "token")
+    leaders = grouped.groupBy("token", "band").agg(
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+        F.max(F.struct(pick.alias("x"), "id", "size", "position", "root")).alias("leader")
+    ).where(f"n > {CROWDED} and low != high")
+    return (grouped.join(leaders.select("token", "band", "leader"), ["token", "band"])
+            .where((F.col("root") != F.col("leader.root")) & possible(
+                F.col("size"), F.col("position"), F.col("leader.size"), F.col("leader.position"), percent))
+            .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")))
+
+
 def cross_pairs(open_lists: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different groups that share a list and can still link, larger id first."""
     own = open_lists.where("band = home").select("token", "band", *(F.col(c).alias(f"x_{c}") for c in ("id", "root", "size", "position")))
