@@ -23,20 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.sources.contract import failed_rule
+from cartlens.sources.files import matching_paths
+from cartlens.sources.published import current, new_set, publish, stored_table
 from cartlens.sources.schemas import STAGING_FILES
 
 CORRUPT = "_corrupt_line"
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a glob pattern on the pattern's file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(path)
-    return [] if statuses is None else [s.getPath().toString() for s in statuses]
-
-
 def delivered_files(spark: SparkSession, root: str, base: str) -> list[str]:
     """The ``base`` files (``orders.csv`` or ``orders.csv.gz``) of every drop under ``root``."""
     r = root.rstrip("/")
@@ -50,30 +43,48 @@ def delivery_file_name(path: Column) -> Column:
 
 # Typed scan ---------------------------------------------------------------------------------
 
-def csv_typed_scan(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Read the six files of every drop with declared types into six staging tables under
-    ``target`` and return ``tbl, n``. Fails before reading when no orders.csv exists, and fails
-    on any unparsable value or wrong field count (the staging write parses every column)."""
+def read_typed(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of headed CSV files with declared types; an empty field is NULL. Any unparsable value or
+    wrong field count fails the job that reads the column."""
+    if not files:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).csv(files, header=True, escape='"', mode="FAILFAST")
+    return df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
+
+
+def require_orders(spark: SparkSession, root: str) -> None:
+    """Fail before any file is read when no drop holds an orders.csv."""
     if not delivered_files(spark, root, "orders.csv"):
         raise FileNotFoundError(f"no orders.csv in any drop under {root}")
-    out = target.rstrip("/")
+
+
+def csv_typed_scan(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Read the six files of every drop with declared types into six staging tables under ``target``
+    and return ``tbl, n``.
+
+    Fails before reading when no orders.csv exists, and fails on any unparsable value or wrong field
+    count. The six tables replace the earlier ones together, after all of them are written: a load
+    that fails, even on its last file, leaves the old set whole (:func:`staging_tables` reads it)."""
+    require_orders(spark, root)
+    folder = new_set(target)
     parts = []
     for table, (base, schema) in STAGING_FILES.items():
-        files = delivered_files(spark, root, base)
-        if files:
-            df = (spark.read.schema(schema)
-                  .csv(files, header=True, escape='"', mode="FAILFAST"))
-            df = df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name)
-                             if isinstance(f.dataType, T.StringType) else F.col(f.name)
-                             for f in schema.fields])
-        else:
-            df = spark.createDataFrame([], schema)
-        df.write.mode("overwrite").parquet(f"{out}/{table}")
-        stored = spark.read.schema(schema).parquet(f"{out}/{table}")
+        stored = stored_table(read_typed(spark, delivered_files(spark, root, base), schema), f"{folder}/{table}")
         parts.append(stored.agg(F.lit(table).alias("tbl"), F.count(F.lit(1)).alias("n")))
+    publish(spark, target, folder)
     return reduce(DataFrame.unionByName, parts)
 
 
+def staging_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The six staging tables of the last typed scan that succeeded."""
+    found = current(spark, target)
+    if found is None:
+        raise FileNotFoundError(f"no staging tables under {target}")
+    return {table: spark.read.schema(schema).parquet(f"{found[0]}/{table}")
+            for table, (_, schema) in STAGING_FILES.items()}
+
+
 # Tolerant parsing ---------------------------------------------------------------------------
 
 def _text_schema(schema: T.StructType) -> T.StructType:
