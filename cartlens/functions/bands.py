@@ -75,21 +75,3 @@ def gap_band_order(gap: Column | str = "days_since_prior_order") -> Column:
     for i, (hi, _) in enumerate(GAP_BANDS):
         out = F.when(c <= hi, i) if out is None else out.when(c <= hi, i)
     return out.otherwise(len(GAP_BANDS))
-
-
-def pareto_tier(rank: Column | str, n: Column | str) -> Column:
-    r = F.col(rank) if isinstance(rank, str) else rank
-    m = F.col(n) if isinstance(n, str) else n
-    out = None
-    for a, b, label in PARETO_TIERS:
-        cond = F.lit(a) * r <= F.lit(b) * m
-        out = F.when(cond, label) if out is None else out.when(cond, label)
-    return out.otherwise(PARETO_OTHER)
-
-
-def pareto_tier_order(label: Column | str = "segment") -> Column:
-    c = F.col(label) if isinstance(label, str) else label
-    out = None
-    for i, (_, _, name) in enumerate(PARETO_TIERS):
-        out = F.when(c == name, i) if out is None else out.when(c == name, i)
-    return out.otherwise(len(PARETO_TIERS))

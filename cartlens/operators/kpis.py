@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.bands import day_name, time_slot
 from cartlens.functions.ratios import exact_sum, percent, rounded_ratio
+from cartlens.operators.model import PRODUCT_KEYS
 
 
 def order_rollup(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,14 +43,6 @@ def _merged_sums():
             F.sum("r_n").alias("r_n"), F.sum("r_ones").alias("r_ones")]
 
 
-def catalogue_groups(catalogue: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each catalogue product with ``gid``, a number shared by all products with equal ``keys``
-    (NULL equal to NULL). The catalogue is bounded, so one task may number it."""
-    order = [F.col(k).asc_nulls_first() for k in keys]
-    return catalogue.select("product_id", *keys).withColumn(
-        "gid", F.dense_rank().over(Window.orderBy(*order)).cast("long"))
-
-
 def flag_first_lines(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``first_line``: 1 on one line of each (order, keys), else 0. Its sum over a group is the
     group's number of distinct orders. Runs where the order-partitioned fact sits."""
@@ -57,18 +50,21 @@ def flag_first_lines(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fact.withColumn("first_line", (F.row_number().over(lines) == 1).cast("long"))
 
 
+def value_sums(fact: DataFrame, keys: Sequence[str], per: str) -> DataFrame:
+    """Line sums per (keys, value of ``per``); ``orders`` adds up to the keys' distinct orders."""
+    return flag_first_lines(fact, keys).groupBy(*keys, per).agg(F.sum("first_line").alias("orders"), *_line_sums())
+
+
 def _rollup(fact: DataFrame, keys: Sequence[str], per: str | None, per_name: str) -> DataFrame:
     if per is None:
         return order_rollup(fact, keys).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("orders"), *_merged_sums())
-    per_value = flag_first_lines(fact, keys).groupBy(*keys, per).agg(
-        F.sum("first_line").alias("orders"), *_line_sums())
-    return per_value.groupBy(*keys).agg(
+    return value_sums(fact, keys, per).groupBy(*keys).agg(
         F.sum("orders").alias("orders"), *_merged_sums(), F.count(per).alias(per_name))
 
 
 def group_rollup(fact: DataFrame, keys: Sequence[str], per: str | None = None,
-                 per_name: str = "distinct", catalogue: DataFrame | None = None) -> DataFrame:
+                 per_name: str = "distinct", names: DataFrame | None = None) -> DataFrame:
     """Per group: ``orders`` (distinct order ids), ``items`` (rows), the flag sums and, with
     ``per``, ``per_name``: the number of distinct non-NULL values of that column.
 
@@ -77,18 +73,12 @@ def group_rollup(fact: DataFrame, keys: Sequence[str], per: str | None = None,
     ``per`` one line of each order is flagged there, and lines are then combined per (keys, value),
     so that a hot group is shared by many tasks, before the values are counted.
 
-    When the keys are product attributes and ``catalogue`` (the product dimension, broadcast)
-    is given, the work runs on a numeric group id instead of the name strings, and the names
-    are joined back on the small result. This pays off for product names (many long keys),
-    not for a few department names.
+    With ``names`` (keys of each ``name_group``) the fact's name groups stand for the keys: the heavy
+    steps hash a number in place of long names, which are joined to the small result.
     """
-    if catalogue is None:
+    if names is None:
         return _rollup(fact, keys, per, per_name)
-    numbered = catalogue_groups(catalogue, keys)
-    out = _rollup(fact.join(F.broadcast(numbered.select("product_id", "gid")), "product_id"),
-                  ["gid"], per, per_name)
-    names = numbered.select("gid", *keys).dropDuplicates(["gid"])
-    return out.join(F.broadcast(names), "gid").drop("gid")
+    return _rollup(fact, ["name_group"], per, per_name).join(names, "name_group").drop("name_group")
 
 
 def kpi_global(fact: DataFrame) -> DataFrame:
@@ -146,12 +136,9 @@ def kpi_by_aisle(fact: DataFrame) -> DataFrame:
               F.col("aisle").asc_nulls_first())
 
 
-PRODUCT_KEYS = ["product_name", "department", "aisle"]
-
-
-def kpi_top_products(fact: DataFrame, n: int = 30, catalogue: DataFrame | None = None) -> DataFrame:
+def kpi_top_products(fact: DataFrame, n: int = 30, names: DataFrame | None = None) -> DataFrame:
     """The ``n`` product names (within department and aisle) with the most lines."""
-    out = group_rollup(fact, PRODUCT_KEYS, "user_id", "unique_buyers", catalogue).select(
+    out = group_rollup(fact, PRODUCT_KEYS, "user_id", "unique_buyers", names).select(
         *PRODUCT_KEYS, "orders",
         F.col("items").alias("items_sold"),
         percent("r_sum", "r_n", 1).alias("reorder_rate_pct"),
@@ -197,6 +184,20 @@ def kpi_by_hour(fact: DataFrame) -> DataFrame:
     ).orderBy("order_hour_of_day")
 
 
+def order_time_profile(fact: DataFrame) -> DataFrame:
+    """Distinct orders per hour, per weekday and per both, as ``level`` hour, weekday and
+    weekday_hour. Missing and out-of-range values are groups of their own."""
+    day, hour, none = F.col("order_dow"), F.col("order_hour_of_day"), F.lit(None).cast("int")
+    levels = F.array(*[F.struct(F.lit(name).alias("level"), d.alias("order_dow"), h.alias("order_hour_of_day"))
+                       for name, d, h in (("hour", none, hour), ("weekday", day, none), ("weekday_hour", day, hour))])
+    # Both distinct steps run where the order-partitioned fact sits.
+    times = fact.select("order_id", "order_dow", "order_hour_of_day").distinct().select("order_id", F.explode(levels).alias("t"))
+    groups = times.select("order_id", "t.*").distinct().groupBy("level", "order_dow", "order_hour_of_day").agg(
+        F.count(F.lit(1)).alias("orders"))
+    short = F.when(F.col("level") != "hour", F.substring(day_name("order_dow"), 1, 3))
+    return groups.select("level", "order_dow", "order_hour_of_day", short.alias("day_name"), "orders")
+
+
 def kpi_basket_distribution(fact: DataFrame) -> DataFrame:
     """Histogram of basket sizes (lines per order) with each size's share of orders."""
     sizes = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("basket_size"))

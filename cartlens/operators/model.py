@@ -39,6 +39,16 @@ def dim_product(products: DataFrame, aisles: DataFrame, departments: DataFrame)
     )
 
 
+PRODUCT_KEYS = ("product_name", "department", "aisle")
+
+
+def with_name_groups(products_dim: DataFrame) -> DataFrame:
+    """Add ``name_group``, one number for all products that share name, department and aisle (NULL
+    equal to NULL): the smallest of their ids. Reports by name then group by a number, which comes
+    with the fact's own product join."""
+    return products_dim.withColumn("name_group", F.min("product_id").over(Window.partitionBy(*PRODUCT_KEYS)))
+
+
 def dim_time(orders: DataFrame) -> DataFrame:
     """Every observed (weekday, hour) pair with its day name and time-of-day slot."""
     return (
@@ -88,7 +98,7 @@ def fact_order_lines(lines: DataFrame, orders: DataFrame, products_dim: DataFram
     callers decide with :func:`catalogue_is_small`) and joined last, so only narrow lines are
     shuffled. The order join is a shuffle (sort-merge) join on ``order_id``: both sides grow with
     the data, and the fact comes out hash-partitioned by order, which every per-order rollup
-    downstream reuses without another shuffle.
+    downstream reuses without another shuffle. A ``name_group`` of the dimension is kept.
     """
     order_cols = orders.select("order_id", "user_id", "order_number", "order_dow",
                                "order_hour_of_day", "days_since_prior_order")
@@ -97,12 +107,7 @@ def fact_order_lines(lines: DataFrame, orders: DataFrame, products_dim: DataFram
         fact = lines.join(order_cols, "order_id").join(F.broadcast(products_dim), "product_id")
     else:
         fact = lines.join(products_dim, "product_id").join(order_cols, "order_id")
-    return fact.select(*FACT_COLUMNS)
-
-
-def basket_sizes(fact: DataFrame) -> DataFrame:
-    """Per order id: ``basket_size``, its number of fact rows. No shuffle on an order-partitioned fact."""
-    return fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("basket_size"))
+    return fact.select(*FACT_COLUMNS, *[c for c in ("name_group",) if c in products_dim.columns])
 
 
 def dim_customer(fact: DataFrame) -> DataFrame:
@@ -195,15 +200,21 @@ class Model:
         """Whether the product catalogue is small enough to broadcast to every task."""
         return catalogue_is_small(self.staging.products)
 
-    @property
-    def catalogue(self) -> DataFrame | None:
-        """The product dimension when it may be broadcast, else ``None``."""
-        return self.dim_product if self.small_catalogue else None
-
     @cached_property
     def fact(self) -> DataFrame:
         return fact_order_lines(self.lines, self.staging.orders, self.dim_product, self.small_catalogue)
 
+    @cached_property
+    def named_fact(self) -> DataFrame:
+        """The fact with each line's ``name_group``, for reports by product name."""
+        return fact_order_lines(self.lines, self.staging.orders, with_name_groups(self.dim_product), self.small_catalogue)
+
+    @cached_property
+    def names(self) -> DataFrame:
+        """Name, department and aisle of each ``name_group``."""
+        return (with_name_groups(self.dim_product).where("product_id = name_group")
+                .select("name_group", *PRODUCT_KEYS).dropDuplicates(["name_group"]))
+
     @cached_property
     def dim_customer(self) -> DataFrame:
         return dim_customer(self.fact)

@@ -19,7 +19,9 @@ from cartlens.operators import model as M
 from cartlens.operators import quality as Q
 from cartlens.operators import repurchase as R
 from cartlens.operators import usage as L
+from cartlens.operators.associations import product_association_rules as product_rules
 from cartlens.operators.cooccurrence import co_purchase_long
+from cartlens.operators.next_basket import next_basket_prediction as predict_next_basket
 from cartlens.plans import sinks as W
 from cartlens.session import checkpoint_root
 from cartlens.sources import contract as X
@@ -141,7 +143,7 @@ def kpi_by_aisle(spark, data_dir):
 
 def kpi_top_products(spark, data_dir, n: int = 30):
     m = load_model(spark, data_dir)
-    return K.kpi_top_products(m.fact, n, m.catalogue)
+    return K.kpi_top_products(m.named_fact, n, m.names)
 
 
 def kpi_by_dow(spark, data_dir):
@@ -152,6 +154,10 @@ def kpi_by_hour(spark, data_dir):
     return K.kpi_by_hour(_fact(spark, data_dir))
 
 
+def order_time_profile(spark, data_dir):
+    return K.order_time_profile(_fact(spark, data_dir))
+
+
 def kpi_basket_distribution(spark, data_dir):
     return K.kpi_basket_distribution(_fact(spark, data_dir))
 
@@ -167,7 +173,7 @@ def reorder_by_department(spark, data_dir):
 
 def reorder_top_products(spark, data_dir, min_lines: int = 50, n: int = 20):
     m = load_model(spark, data_dir)
-    return R.reorder_top_products(m.fact, min_lines, n, m.catalogue)
+    return R.reorder_top_products(m.named_fact, min_lines, n, m.names)
 
 
 def reorder_new_vs_loyal_customers(spark, data_dir):
@@ -178,6 +184,20 @@ def reorder_interval_distribution(spark, data_dir):
     return R.reorder_interval_distribution(read_staging(spark, data_dir).orders)
 
 
+def product_repurchase_cycle(spark, data_dir):
+    m = load_model(spark, data_dir)
+    return R.product_repurchase_cycle(m.staging.orders, m.lines, m.staging.products)
+
+
+def product_reorder_ranking(spark, data_dir, min_lines: int = 50):
+    return R.product_reorder_ranking(_fact(spark, data_dir), min_lines)
+
+
+def next_basket_prediction(spark, data_dir):
+    s = read_staging(spark, data_dir)
+    return predict_next_basket(s.orders, s.prior, s.train)
+
+
 def department_reorder_benchmark(spark, data_dir, top_n: int | None = None, threshold: float = 60):
     m = load_model(spark, data_dir)
     return R.department_reorder_benchmark(m.fact, top_n, threshold)
@@ -186,7 +206,7 @@ def department_reorder_benchmark(spark, data_dir, top_n: int | None = None, thre
 # Assortment
 def assortment_product_performance(spark, data_dir, min_orders: int = 20):
     m = load_model(spark, data_dir)
-    return A.assortment_product_performance(m.fact, min_orders, m.catalogue)
+    return A.assortment_product_performance(m.named_fact, min_orders, m.names)
 
 
 def assortment_long_tail(spark, data_dir):
@@ -217,6 +237,10 @@ def product_pareto_ranks(spark, data_dir):
     return A.product_pareto_ranks(_fact(spark, data_dir))
 
 
+def product_association_rules(spark, data_dir, min_support: float = 0.01, min_confidence: float = 0.2):
+    return product_rules(_fact(spark, data_dir), min_support, min_confidence)
+
+
 # Customers
 def customer_segments_rfm_proxy(spark, data_dir):
     return C.customer_segments_rfm_proxy(load_model(spark, data_dir).dim_customer)
@@ -383,7 +407,7 @@ def cross_selling_pair_labels(spark, data_dir, n: int = 10):
 def top_products_bi(spark, data_dir):
     """The twenty most sold product names, as the BI top-products visual shows them."""
     m = load_model(spark, data_dir)
-    return K.kpi_top_products(m.fact, 20, m.catalogue)
+    return K.kpi_top_products(m.named_fact, 20, m.names)
 
 
 def second_order_rate(spark, data_dir):

@@ -87,18 +87,18 @@ _LARGE_EXPORTS = {"dim_customer"}
 
 
 def export_tables(model: Model) -> dict[str, DataFrame]:
-    fact, cat = model.fact, model.catalogue
+    fact = model.fact
     return {
         "dim_product": model.dim_product,
         "dim_customer": model.dim_customer,
         "dim_time": model.dim_time,
         "kpi_by_department": K.kpi_by_department(fact),
         "kpi_by_aisle": K.kpi_by_aisle(fact),
-        "kpi_top_products": K.kpi_top_products(fact, catalogue=cat),
+        "kpi_top_products": K.kpi_top_products(model.named_fact, names=model.names),
         "kpi_by_dow": K.kpi_by_dow(fact),
         "kpi_by_hour": K.kpi_by_hour(fact),
         "reorder_by_department": R.reorder_by_department(fact),
-        "reorder_top_products": R.reorder_top_products(fact, catalogue=cat),
+        "reorder_top_products": R.reorder_top_products(model.named_fact, names=model.names),
         "customer_segment_summary": C.customer_segment_summary(model.dim_customer),
         "assortment_long_tail": A.assortment_long_tail(fact),
         "assortment_cross_selling": A.assortment_cross_selling(fact),
@@ -182,6 +182,9 @@ class _StoredModel(Model):
             "dim_product": stored["dim_product"],
             "dim_time": stored["dim_time"],
             "fact": stored["fact_order_lines"],
+            # Reports by product name read the stored fact too and group by the names themselves.
+            "named_fact": stored["fact_order_lines"],
+            "names": None,
             "dim_customer": stored["dim_customer"],
         })
 
@@ -198,10 +201,10 @@ def publish_reporting_views(model: Model) -> DataFrame:
     The segment summary view reads the per-customer segment view by name.
     """
     spark = model.staging.orders.sparkSession
-    fact, cat = model.fact, model.catalogue
+    fact = model.fact
     K.kpi_global(fact).createOrReplaceTempView("v_kpi_global")
     K.kpi_by_department(fact).drop("items_per_product").createOrReplaceTempView("v_dept_performance")
-    K.kpi_top_products(fact, 50, cat).createOrReplaceTempView("v_top_products")
+    K.kpi_top_products(model.named_fact, 50, model.names).createOrReplaceTempView("v_top_products")
     K.kpi_by_hour(fact).drop("items").createOrReplaceTempView("v_time_patterns")
     C.customer_segments_rfm_proxy(model.dim_customer).createOrReplaceTempView("v_customer_segments")
     plain = F.create_map(*[x for a, p in zip(C.SEGMENT_LABELS, C.SEGMENT_LABELS_PLAIN)
