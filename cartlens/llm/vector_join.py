@@ -13,6 +13,7 @@ vectors' groups it saw, which stay in proportion to the input.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,10 @@ GRID = 3
 SIDE_ROWS = 4096
 
 
+@lru_cache(maxsize=4)
 def rotation(width: int) -> np.ndarray:
-    """A fixed random rotation, which spreads differences evenly over the blocks."""
+    """A fixed random rotation, which spreads differences evenly over the blocks. It is worked out once
+    per worker process and width."""
     return np.linalg.qr(np.random.default_rng(width).standard_normal((width, width)))[0]
 
 
