@@ -8,7 +8,8 @@ prefixes are indexed. The join skips work by relations between sets:
 * Index lists are cut into blocks by set size and by the shingle's position in its set. Size and
   position bound the overlap that is still possible, so whole blocks are skipped.
 * Jaccard distance is a metric. In every index list each set is first compared with the list's
-  leader, its smallest id. Sets that link with a leader have their answer from it: they are in its
+  leader, the set with the fewest rarer shingles. Among edited copies of a text that is the text
+  itself, which links with copies that don't link with each other. Sets that link with a leader have their answer from it: they are in its
   group, and pairs within a group are never compared. Long lists that still hold several groups get
   further leaders. What then still meets across groups is compared pair by pair.
 
@@ -33,7 +34,7 @@ MAX_BITS = 24
 #: Ids of 8 bytes that are broadcast at most (16 MB).
 MAX_BROADCAST_IDS = 2_000_000
 #: Lists with more members than this get further leaders while they hold several groups.
-CROWDED, MORE_LEADERS = 12, 6
+CROWDED, MORE_LEADERS = 12, 3
 #: Counters travel in parts of this many.
 PART = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -201,17 +202,22 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     band = F.floor(F.log(F.col("size").cast("double")) / float(np.log(100 / percent)) + 1e-9)
     lists = index.withColumn("band", band.cast("int"))
     leaders = lists.groupBy("token", "band").agg(
-        F.min(F.struct("id", "size", "position")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+        F.min(F.struct("position", "id", "size")).alias("leader"), F.count("*").alias("n")).where("n > 1")
     near = (lists.join(leaders, ["token", "band"]).where(F.col("id") != F.col("leader.id"))
             .where(possible(F.col("size"), F.col("position"), F.col("leader.size"), F.col("leader.position"), percent))
-            .select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct())
+            .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct())
     near = stored(near, "leader-pairs")
     links = stored(verify(near, texts, width, percent), "leader-links")
     groups = stored(components(links), "leader-groups")
+    # A set also visits the next band's list if its position leaves room for any set there.
+    largest = (F.col("size") - F.col("position")) * (100 + percent) / percent - F.col("size")
+    next_band = F.when(largest >= F.pow(F.lit(100 / percent), F.col("band") + 1) * (1 - 1e-6), F.col("band") + 1)
+    probes = lists.withColumn("home", F.col("band")).withColumn("band", F.explode(F.array("band", next_band)))
+    probes = probes.where("band is not null")
     # Pairs across the groups of a crowded list would be many. Further leaders, one for each list at a
     # time, first join what belongs together.
-    for _ in range(MORE_LEADERS):
-        next_pairs = stored(further_leader_pairs(lists, groups, percent).distinct().join(
+    for turn in range(MORE_LEADERS):
+        next_pairs = stored(further_leader_pairs(probes, groups, turn, percent).distinct().join(
             near, ["a", "b"], "left_anti"), "further-leader-pairs")
         if not next_pairs.limit(1).count():
             break
@@ -219,13 +225,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         links = links.union(stored(verify(next_pairs, texts, width, percent), "further-leader-links"))
         groups = stored(components(links), "leader-groups")
 
-    # What is left to compare: members of different groups that meet in a list. A set also visits
-    # the next band's list if its position leaves room for any set there.
-    grouped = with_roots(lists, groups)
-    largest = (F.col("size") - F.col("position")) * (100 + percent) / percent - F.col("size")
-    next_band = F.when(largest >= F.pow(F.lit(100 / percent), F.col("band") + 1) * (1 - 1e-6), F.col("band") + 1)
-    probes = grouped.withColumn("home", F.col("band")).withColumn("band", F.explode(F.array("band", next_band)))
-    probes = probes.where("band is not null")
+    # What is left to compare: members of different groups that meet in a list.
+    probes = with_roots(probes, groups)
     mixed = (probes.groupBy("token", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low != high").select("token", "band"))
     open_lists = stored(probes.join(mixed, ["token", "band"]), "open-lists")
@@ -245,17 +246,18 @@ def with_roots(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return lists.join(groups, "id", "left").withColumn("root", F.coalesce("component_id", "id")).drop("component_id")
 
 
-def further_leader_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def further_leader_pairs(lists: DataFrame, groups: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs (a, b), larger id first, of a new leader with all members of other groups, for each
-    crowded list with several groups. The leader comes from one of these groups, by a hash."""
+    crowded list with several groups. The leader is a member of the list's largest group, another one
+    every ``turn``, so that what belongs to that group soon finds a partner there."""
     grouped = with_roots(lists, groups)
-    pick = F.xxhash64("root", "token")
-    leaders = grouped.groupBy("token", "band").agg(
-        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
-        F.max(F.struct(pick.alias("x"), "id", "size", "position", "root")).alias("leader")
-    ).where(f"n > {CROWDED} and low != high")
-    return (grouped.join(leaders.select("token", "band", "leader"), ["token", "band"])
-            .where((F.col("root") != F.col("leader.root")) & possible(
+    member = F.struct(F.xxhash64("id", F.lit(turn)).alias("x"), "id", "size", "position")
+    leaders = (grouped.groupBy("token", "band", "root").agg(F.count("*").alias("n"), F.max(member).alias("leader"))
+               .groupBy("token", "band").agg(F.sum("n").alias("n"), F.count("*").alias("groups"),
+                                             F.max(F.struct("n", "leader", "root")).alias("largest"))
+               .where(f"n > {CROWDED} and groups > 1").select("token", "band", "largest.leader", F.col("largest.root").alias("led")))
+    return (grouped.join(leaders, ["token", "band"])
+            .where((F.col("root") != F.col("led")) & possible(
                 F.col("size"), F.col("position"), F.col("leader.size"), F.col("leader.position"), percent))
             .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")))
 
