@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.staging import slices
+from cartlens.llm.staging import slices, stored
 
 #: Elements whose content is never text.
 RAW = frozenset("script style noscript template textarea title select option svg iframe object canvas math".split())
@@ -39,31 +40,41 @@ CLOSES = {tag: frozenset({"p"}) for tag in BLOCKS - {"td", "th", "tr", "tbody",
     "li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}), "dd": frozenset({"dt", "dd", "p"}),
     "td": frozenset({"td", "th", "p"}), "th": frozenset({"td", "th", "p"}), "tr": frozenset({"tr", "td", "th", "p"})}
 BARRIERS = frozenset("article main section div table ul ol dl body nav header footer aside form".split())
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>\"']*+)|<[!?/][^>]*+(?:>|\Z)", re.S)
+#: What follows a tag's name: up to a > outside quotes, or up to the first one.
+QUOTED_END = re.compile(r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+FIRST_END = re.compile(r"([^>]*+)(?:>|\Z)")
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACES = re.compile(r"\s+")
 
-#: Parts that the pages of a host are dealt into when they meet its paths.
-SALTS = 64
-
-#: A block of text: containers around it, its text, and how many of its characters lie in links.
-Block = tuple[tuple[int, ...], str, int]
+#: A block of text: its innermost container, its text, and how many of its characters lie in links.
+Block = tuple[int, str, int]
 
 
 class Page:
     """Text blocks of a page outside boilerplate, with the containers around each.
 
     Broken markup is read as browsers do: open paragraphs, list items and cells end where the next
-    one begins, an end tag closes what is left open inside, and stray end tags are ignored."""
+    one begins, an end tag closes what is left open inside, and stray end tags are ignored. A tag
+    cut off by the end of the page is no text. Once a quote stays open up to the end of the page,
+    quotes count no more and a tag ends at its first ``>``.
+
+    Time and memory follow the length of the page, however deep its elements nest: paths and
+    containers each hold a link to the one around them."""
 
     def __init__(self, source: str):
-        self.paths = ["/"]  # of each container; the first is the page itself
+        #: Number of each path, by the number of the path around it and its last step.
+        self.paths = {(-1, "page"): 0}
+        #: Path of each container, and the container around it, which always comes earlier.
+        self.containers = [(0, -1)]
         self.blocks: list[Block] = []
-        #: Open elements: tag, path, containers around, whether boilerplate, whether a link.
-        stack: list[tuple[str, str, tuple[int, ...], bool, bool]] = [("", "", (0,), False, False)]
+        #: Open elements: tag, path, container, depth of the nearest barrier, whether boilerplate,
+        #: whether in a link, whether in an article.
+        stack: list[tuple[str, int, int, int, bool, bool, bool]] = [("", 0, 0, 0, False, False, False)]
+        depths: dict[str, list[int]] = defaultdict(list)  # of the open elements of each tag
         text: list[str] = []
         linked = 0
+        quotes = True
 
         def end_block() -> None:
             nonlocal linked
@@ -75,73 +86,92 @@ class Page:
         def close(depth: int) -> None:
             if any(e[0] in BLOCKS for e in stack[depth:]):
                 end_block()
+            for e in stack[depth:]:
+                depths[e[0]].pop()
             del stack[depth:]
 
         at, size = 0, len(source)
         while at < size:
             found = MARKUP.search(source, at)
             begin = found.start() if found else size
-            if begin > at and not stack[-1][3]:
+            if begin > at and not stack[-1][4]:
                 part = html.unescape(source[at:begin])
                 text.append(part)
-                linked += len(part) if stack[-1][4] else 0
+                linked += len(part) if stack[-1][5] else 0
             if not found:
                 break
             at = found.end()
             if not found[2]:
                 continue
             tag = found[2].lower()
+            rest = QUOTED_END.match(source, at) if quotes else None
+            if not rest:
+                quotes = False
+                rest = FIRST_END.match(source, at)
+            at = rest.end()
             if found[1]:
-                depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-                if depth:
-                    close(depth)
+                if depths[tag]:
+                    close(depths[tag][-1])
                 continue
             if tag in CLOSES:
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0] in CLOSES[tag]:
-                        close(k)
-                        break
-                    if stack[k][0] in BARRIERS:
-                        break
+                depth = max((depths[t][-1] for t in CLOSES[tag] if depths[t]), default=0)
+                if depth > stack[-1][3]:
+                    close(depth)
             if tag in RAW:
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*+(?:>|\Z)", re.I).search(source, at)
                 at = end.end() if end else size
                 continue
             if tag in BLOCKS:
                 end_block()
             elif tag == "br":
                 text.append(" ")
-            if tag in VOID or found[3].endswith("/") and tag not in BLOCKS:
+            if tag in VOID or rest[1].endswith("/") and tag not in BLOCKS:
                 continue
-            _, path, around, aside, link = stack[-1]
-            named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(found[3])} if found[3] else {}
-            path += f"/{tag}" + "".join(f".{re.sub(r'[0-9]+', '0', c)}" for c in sorted(named.get("class", "").split()))
+            _, path, container, barrier, aside, link, story = stack[-1]
+            named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(rest[1])} if rest[1] else {}
+            step = tag + "".join(f".{re.sub(r'[0-9]+', '0', c)}" for c in sorted(named.get("class", "").split()))
+            path = self.paths.setdefault((path, step), len(self.paths))
             # The page's own heading may stand in a header inside the article.
-            header_inside = tag == "header" and any(s[0] in ("article", "main") for s in stack)
-            aside = aside or tag in ASIDE and not header_inside or tag not in ("html", "body", "article", "main") \
-                and any(ASIDE_WORDS.search(v) for v in named.values())
+            aside = aside or tag in ASIDE and not (tag == "header" and story) \
+                or tag not in ("html", "body", "article", "main") and any(ASIDE_WORDS.search(v) for v in named.values())
             if tag in CONTAINERS and not aside:
-                around += (len(self.paths),)
-                self.paths.append(path)
-            stack.append((tag, path, around, aside, link or tag == "a"))
+                self.containers.append((path, container))
+                container = len(self.containers) - 1
+            depths[tag].append(len(stack))
+            stack.append((tag, path, container, len(stack) if tag in BARRIERS else barrier, aside,
+                          link or tag == "a", story or tag in ("article", "main")))
         end_block()
 
     def best(self) -> str:
-        """Path of the container with most text of its own: text counts fully for the innermost
-        container and less for each one further out; linked text counts against it."""
-        score = [0.0] * len(self.paths)
-        for around, text, linked in self.blocks:
-            worth = len(text) - 2 * linked
-            for up, k in enumerate(reversed(around)):
-                score[k] += worth * 0.75 ** up
+        """Path of the container with most text of its own, empty if there is none: text counts fully
+        for the innermost container and less for each one further out; linked text counts against it."""
+        score = [0.0] * len(self.containers)
+        for container, text, linked in self.blocks:
+            score[container] += len(text) - 2 * linked
+        for k in range(len(score) - 1, 0, -1):
+            score[self.containers[k][1]] += 0.75 * score[k]
         bonus = {"article": 4.0, "main": 2.0}
-        ranked = [(s * bonus.get(p.rpartition("/")[2].split(".")[0], 1.0), -k) for k, (s, p) in enumerate(zip(score, self.paths))]
-        return self.paths[-max(ranked)[1]] if ranked and max(ranked)[0] > 0 else ""
+        steps = list(self.paths)
+        top, first = max((s * bonus.get(steps[path][1].split(".")[0], 1.0), -k)
+                         for k, (s, (path, _)) in enumerate(zip(score, self.containers)))
+        found = []
+        path = self.containers[-first][0] if top > 0 else -1
+        while path >= 0:
+            path, step = steps[path]
+            found.append(step)
+        return " ".join(reversed(found))
 
     def text(self, path: str) -> str:
-        """All blocks inside containers of this path, one per line."""
-        inside = {k for k, p in enumerate(self.paths) if p == path}
-        return "\n".join([text for around, text, _ in self.blocks if not inside.isdisjoint(around)])
+        """All blocks inside containers of this path, one per line; empty if the page has none."""
+        wanted = -1
+        for step in path.split(" "):
+            wanted = self.paths.get((wanted, step))
+            if wanted is None:
+                return ""
+        inside: list[bool] = []
+        for own, outer in self.containers:
+            inside.append(own == wanted or outer >= 0 and inside[outer])
+        return "\n".join([text for container, text, _ in self.blocks if inside[container]])
 
 
 def host_paths(pages: DataFrame, least_share: float = 0.05) -> DataFrame:
@@ -167,7 +197,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Null and empty pages give an empty text. Pages without a host in their url, null ones
     included, use their own best container. Repeated rows are extracted each; an empty table
-    gives no rows.
+    gives no rows. The call itself counts the votes and keeps them in the shared folder.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
@@ -177,15 +207,14 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             texts = []
             for source, winners in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
                 page = Page(source or "")
-                known = set(page.paths)
-                # A page may hold its host's container and leave it empty.
-                found = (page.text(w) for w in winners or [] if w in known)
-                texts.append(next(filter(None, found), None) or page.text(page.best()))
+                # A page may lack its host's container, or hold it and leave it empty.
+                found = filter(None, map(page.text, winners or []))
+                texts.append(next(found, None) or page.text(page.best()))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
-    # A host may hold a large share of all pages, so its rows are dealt over several keys.
-    winners = host_paths(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    pages = pages.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
-    return (pages.join(winners, ["host", "salt"], "left").select("page_id", "url", "html", "winners")
+    # Read back from a table, the winners have a known size: as long as Spark may broadcast them, no
+    # page is shuffled. Beyond that, the join splits the pages of large hosts by itself.
+    winners = stored(host_paths(pages), "host-paths")
+    return (pages.join(winners, "host", "left").select("page_id", "url", "html", "winners")
             .mapInArrow(extract, "page_id long, url string, text string"))

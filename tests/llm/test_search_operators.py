@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import numpy as np
 
@@ -183,3 +184,35 @@ def test_page_with_an_empty_container_keeps_its_text(spark):
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in page_text.extract_pages(df).collect()}
     assert got == {0: "Story 0", 1: "Story 1", 2: "Story 2", 3: "Told elsewhere"}
+
+
+def test_long_broken_pages_take_linear_time():
+    # Made-up markup that never closes its tags, quotes or elements, about a megabyte each.
+    story = "<article><p>The harbour stayed open through the winter.</p></article>"
+    expected = "The harbour stayed open through the winter."
+    for junk in ("</" * 400_000, "<b>" * 250_000, "<div>" * 150_000, "<li><b>" * 100_000, "<b>" * 100_000 + "</i>" * 100_000,
+                 "<td><b>" + "<div><b><p><i>" * 50_000, '<a title="x>y" ' * 60_000 + '"'):
+        begun = time.process_time()
+        page = page_text.Page(story + junk)
+        assert page.text(page.best()).startswith(expected)
+        assert time.process_time() - begun < 20  # quadratic work would take minutes
+
+
+def test_unfinished_tags_and_open_quotes():
+    def text(source):
+        page = page_text.Page(source)
+        return page.text(page.best())
+
+    assert text("<div>One two three</div><a href='x") == "One two three"
+    assert text('<div title="a > b">One</div>') == "One"
+    # The quote of the link stays open, so its tag ends at its first >.
+    assert text('<div>One <a title="x>two</a> three and four</div>') == "One two three and four"
+
+
+def test_pages_meet_their_host_paths_without_a_shuffle(spark):
+    df = spark.createDataFrame([(i, f"https://news.example/{i}", f"<main><p>Story {i}</p></main>") for i in range(20)],
+                               "page_id long, url string, html string")
+    extracted = page_text.extract_pages(df)
+    assert "BroadcastHashJoin" in extracted._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in extracted._jdf.queryExecution().executedPlan().toString()
+    assert {r["text"] for r in extracted.collect()} == {f"Story {i}" for i in range(20)}
