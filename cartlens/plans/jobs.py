@@ -316,7 +316,7 @@ def usage_by_resource(spark, data_dir):
 
 
 # Layout version of the job folders: a new layout never resumes state written by an older one.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def work_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -377,7 +377,7 @@ def hourly_run_stats_stream(spark, data_dir):
     root = work_dir(spark, "hourly_runs", data_dir)
     stream = ST.table_stream(spark, data_dir, "run_log", S.RUN_LOG)
     ST.hourly_run_stats_stream(stream, f"{root}/result", f"{root}/_progress")
-    return spark.read.parquet(f"{root}/result").orderBy("window_start")
+    return ST.latest_result(spark, f"{root}/result").orderBy("window_start")
 
 
 # Report variants used by the charts and the BI guide.

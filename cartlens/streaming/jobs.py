@@ -2,7 +2,7 @@
 
 Each job keeps its progress (files seen, offsets, state) in a checkpoint folder and writes
 through exactly-once sinks: the Parquet file sink commits a micro-batch's files atomically in
-its own log, and ``foreachBatch`` writers replace a result keyed by the batch id. Stopping a job
+its own log, and ``foreachBatch`` writers write a whole result per batch id. Stopping a job
 at any point and starting it again with the same folders resumes without losing or repeating
 rows. ``trigger(availableNow=True)`` processes whatever has arrived and stops; a long-running
 deployment uses a processing-time trigger instead.
@@ -21,6 +21,7 @@ from cartlens.operators.model import LINE_COLUMNS, dim_product
 from cartlens.sources import schemas as S
 from cartlens.sources.csv_files import (delivery_file_name, data_lines, number_lines, parse_delivery,
                                        split_fields, stored_schema, empty_table)
+from cartlens.sources.files import matching_paths
 
 
 def _run(writer, available_now: bool = True):
@@ -131,11 +132,20 @@ def _department_facts(lines: DataFrame, orders: DataFrame, products_dim: DataFra
 
 
 def _replace_result(path: str):
+    """Write each batch's whole result to a folder of its own, so that the last good one stays readable."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
+def latest_result(spark: SparkSession, path: str) -> DataFrame:
+    """The result of the last batch whose write is complete. Older ones may be deleted at any time."""
+    done = [p.rsplit("/", 1)[0] for p in matching_paths(spark, f"{path.rstrip('/')}/batch=*/_SUCCESS")]
+    if not done:
+        raise FileNotFoundError(f"no batch has been written to {path} yet")
+    return spark.read.parquet(max(done, key=lambda folder: int(folder.rsplit("=", 1)[1])))
+
+
 def stream_department_kpis(prior_stream: DataFrame, train_stream: DataFrame, orders: DataFrame,
                            products: DataFrame, aisles: DataFrame, departments: DataFrame,
                            target: str, checkpoint: str, available_now: bool = True) -> list:
@@ -166,8 +176,8 @@ def stream_department_kpis(prior_stream: DataFrame, train_stream: DataFrame, ord
 def department_kpis_result(spark: SparkSession, target: str) -> DataFrame:
     """The current per-department result of :func:`stream_department_kpis`."""
     out = target.rstrip("/")
-    volume = spark.read.parquet(f"{out}/volume")
-    baskets = spark.read.parquet(f"{out}/baskets")
+    volume = latest_result(spark, f"{out}/volume")
+    baskets = latest_result(spark, f"{out}/baskets")
     return join_on_keys(volume, baskets, ["department"], "left").select(
         "department", "items_sold", F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
         "reordered_lines")
@@ -180,8 +190,8 @@ def hourly_run_stats_stream(run_stream: DataFrame, target: str, checkpoint: str,
     """Per whole UTC hour of ``start_time``: runs, successful runs and summed credits.
 
     Late rows count in their own hour however late they arrive, so no watermark drops them;
-    the state holds one row per hour (a few thousand per year) and the complete result table
-    is replaced on every batch.
+    the state holds one row per hour (a few thousand per year) and every batch writes the complete
+    result table anew (see :func:`latest_result`).
     """
     hourly = run_stream.groupBy(F.window("start_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("runs"),
@@ -205,5 +215,5 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
 __all__ = [
     "stage_copy_incremental", "loaded_file_counts", "stream_order_ingest_dedup",
     "stream_department_kpis", "department_kpis_result", "hourly_run_stats_stream",
-    "table_stream",
+    "latest_result", "table_stream",
 ]

@@ -211,7 +211,7 @@ def test_hourly_runs_stream_matches_batch(spark, sf001, scratch):
     inbox = f"{scratch}/runs"
     split_parquet(os.path.join(sf001, "run_log.parquet"), inbox, "run_log", 3)
     ST.hourly_run_stats_stream(ST.table_stream(spark, inbox, "run_log", S.RUN_LOG, 1), f"{scratch}/r", f"{scratch}/ck")
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/r").collect())
+    got = sorted(tuple(r) for r in ST.latest_result(spark, f"{scratch}/r").collect())
     log = spark.read.parquet(os.path.join(sf001, "run_log.parquet"))
     exp = sorted(tuple(r) for r in log.groupBy(F.date_trunc("hour", "start_time").alias("w")).agg(
         F.count("*"), F.count_if(F.col("status") == "SUCCESS"), F.sum("credits")).collect())
@@ -278,3 +278,15 @@ def test_department_stream_restart(spark, sf001, scratch):
     exp = sorted(tuple(r) for r in fact.groupBy("department").agg(
         F.count("*"), F.count_distinct("order_id"), F.count_if(F.col("reordered") == 1)).collect())
     assert got == exp
+
+
+def test_result_stays_readable_while_the_next_is_written(spark, scratch):
+    write = ST._replace_result(f"{scratch}/r")
+    with pytest.raises(FileNotFoundError):
+        ST.latest_result(spark, f"{scratch}/r")
+    for batch in (9, 10):
+        write(spark.range(batch), batch)
+    failing = spark.range(3).select(F.raise_error(F.lit("stopped midway")).alias("id"))
+    with pytest.raises(Exception, match="stopped midway"):
+        write(failing, 11)
+    assert ST.latest_result(spark, f"{scratch}/r").count() == 10

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import kpis as K
 from cartlens.operators import quality as Q
-from cartlens.operators.ranking import global_ntile
+from cartlens.operators.ranking import global_ntiles
 from cartlens.plans import jobs
 
 
@@ -36,11 +36,12 @@ def test_orphan_lines_never_shuffle_by_product(spark, sf001):
     assert "hashpartitioning(product_id" not in plan
 
 
-def test_quartiles_never_use_one_partition(spark):
-    df = spark.range(5000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("v"))
-    plan = plan_of(global_ntile(df, [F.col("v").desc(), F.col("user_id")], "t", partitions=8))
-    assert "Scan ExistingRDD" in plan  # the range-partitioned, numbered rows are checkpointed
-    assert "ntile" not in plan
+def test_quartiles_are_compared_in_place(spark):
+    df = spark.range(5000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("v")).checkpoint()
+    plan = plan_of(global_ntiles(df, {"t": F.col("v")}, "user_id", partitions=8))
+    # The tiles' ends are plain values by then: no window, sort or shuffle of the rows is left.
+    assert "Scan ExistingRDD" in plan
+    assert not any(step in plan for step in ("Window", "Exchange", "Sort", "Join"))
 
 
 def test_jobs_read_only_needed_columns(spark, sf001):
