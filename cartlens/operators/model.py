@@ -3,7 +3,7 @@
 The fact is built with one shuffle join on ``order_id``. The product dimension grows with the
 catalogue, not with sales: it is joined after the orders, so that no names travel through that
 shuffle, and broadcast when the product table is under a size bound (:func:`catalogue_is_small`).
-Beyond the bound it is shuffle-joined before the orders. (Without statistics
+Beyond the bound it is shuffle-joined before the orders, with the lines of hot products dealt to many tasks. (Without statistics
 Spark's estimate of a three-way dimension join is far too large, so left alone it would rather
 broadcast the line table.) The fact comes out hash-partitioned by ``order_id``, and every later
 aggregation keyed by order (basket sizes, per-order department sets, customer rollups) runs on
@@ -89,6 +89,30 @@ def catalogue_is_small(products: DataFrame) -> bool:
     return products.count() <= MAX_BROADCAST_PRODUCTS
 
 
+# A product with at least this share of all lines is spread over tasks when a large catalogue is joined;
+# there can be no more than 1 / HOT_SHARE such products.
+HOT_SHARE = 0.001
+
+
+def join_large_catalogue(lines: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Lines joined to their known product by a shuffle on ``product_id`` that splits hot products.
+
+    The lines of a hot product are dealt to as many parts as there are shuffle partitions, by their order,
+    and its catalogue row is repeated for each part. All other products have one part."""
+    spark = lines.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    bound = lines.select(F.count(F.lit(1)) * F.lit(HOT_SHARE)).scalar()
+    hot = [r["product_id"] for r in counts.where((F.col("n") >= bound) & F.col("product_id").isNotNull()).collect()]
+    if not hot:
+        return lines.join(products_dim.hint("merge"), "product_id")
+    is_hot = F.col("product_id").isin(hot)
+    dealt = lines.withColumn("part", F.when(is_hot, F.pmod(F.xxhash64("order_id"), F.lit(parts))).otherwise(0).cast("int"))
+    repeated = products_dim.withColumn("part", F.explode(
+        F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))))
+    return dealt.join(repeated.hint("merge"), ["product_id", "part"]).drop("part")
+
+
 def fact_order_lines(lines: DataFrame, orders: DataFrame, products_dim: DataFrame,
                      broadcast_products: bool = True) -> DataFrame:
     """Each line joined to every order row with its id and to its known product.
@@ -106,7 +130,7 @@ def fact_order_lines(lines: DataFrame, orders: DataFrame, products_dim: DataFram
     if broadcast_products:
         fact = lines.join(order_cols, "order_id").join(F.broadcast(products_dim), "product_id")
     else:
-        fact = lines.join(products_dim, "product_id").join(order_cols, "order_id")
+        fact = join_large_catalogue(lines, products_dim).join(order_cols, "order_id")
     return fact.select(*FACT_COLUMNS, *[c for c in ("name_group",) if c in products_dim.columns])
 
 

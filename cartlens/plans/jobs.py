@@ -21,8 +21,11 @@ from cartlens.operators import repurchase as R
 from cartlens.operators import usage as L
 from cartlens.operators.associations import product_association_rules as product_rules
 from cartlens.operators.cooccurrence import co_purchase_long
+from cartlens.operators.core_range import core_range_selection as choose_core_range
+from cartlens.operators.missions import shopping_missions as find_missions
 from cartlens.operators.next_basket import next_basket_prediction as predict_next_basket
 from cartlens.plans import sinks as W
+from cartlens.plans.quarantine import build_with_quarantine as quarantine_and_build
 from cartlens.session import checkpoint_root
 from cartlens.sources import contract as X
 from cartlens.sources import schemas as S
@@ -345,6 +348,10 @@ def gated_build(spark, data_dir):
     return W.gated_build(load_model(spark, data_dir), f"{root}/model", f"{root}/exports").report
 
 
+def build_with_quarantine(spark, data_dir):
+    return quarantine_and_build(read_staging(spark, data_dir), work_dir(spark, "quarantine", data_dir))
+
+
 def publish_reporting_views(spark, data_dir):
     return W.publish_reporting_views(load_model(spark, data_dir))
 
@@ -380,6 +387,16 @@ def hourly_run_stats_stream(spark, data_dir):
     return ST.latest_result(spark, f"{root}/result").orderBy("window_start")
 
 
+def core_range_selection(spark, data_dir, n: int = 30):
+    m = load_model(spark, data_dir)
+    return choose_core_range(m.fact, m.dim_product, n)
+
+
+def shopping_missions(spark, data_dir, k: int = 6):
+    m = load_model(spark, data_dir)
+    return find_missions(m.fact, m.staging.departments, f"{work_dir(spark, 'missions', data_dir)}/profiles", k)
+
+
 # Report variants used by the charts and the BI guide.
 def weekday_orders_monday_first(spark, data_dir):
     """Orders, items and basket size per weekday, in a week that starts on Monday."""
