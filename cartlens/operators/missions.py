@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -21,16 +24,14 @@ def basket_mixes(fact: DataFrame, departments: list[int]) -> DataFrame:
     return held.select("order_id", shares.alias("mix"))
 
 
-def _distances(mix: Column, centres: list[list[float]]) -> Column:
-    """Squared distance of a mix to every centre."""
-    return F.array(*[F.aggregate(F.zip_with(mix, F.lit(c), lambda a, b: (a - b) * (a - b)),
-                                 F.lit(0.0), lambda total, x: total + x) for c in centres])
-
-
 def _nearest(mix: Column, centres: list[list[float]]) -> Column:
-    """Number from 1 of the nearest centre, the first of equally near ones."""
-    distances = _distances(mix, centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    """Squared ``distance`` to the nearest centre and its number from 1 (``mission``), the first of equally
+    near ones."""
+    def distance(centre):
+        return reduce(add, [(mix[i] - F.lit(x)) * (mix[i] - F.lit(x)) for i, x in enumerate(centre)])
+
+    return F.array_min(F.array(*[F.struct(distance(c).alias("distance"), F.lit(n).alias("mission"))
+                                 for n, c in enumerate(centres, 1)]))
 
 
 def mission_centres(mixes: DataFrame, k: int) -> list[list[float]]:
@@ -44,16 +45,16 @@ def mission_centres(mixes: DataFrame, k: int) -> list[list[float]]:
     if len(few) <= k:
         return [list(r["mix"]) for r in few]
     width = len(few[0]["mix"])
-    start = KMeans(k=k, seed=7, maxIter=30, weightCol="baskets").fit(
+    start = KMeans(k=k, seed=7, maxIter=200, tol=1e-3, weightCol="baskets").fit(
         mixes.select(array_to_vector("mix").alias("features"), F.col("baskets").cast("double").alias("baskets")))
     centres = [[float(x) for x in c] for c in start.clusterCenters()]
     total = mixes.agg(F.sum("baskets")).first()[0]
     before = None
     while True:
-        moved = F.lit(0) if before is None else F.when(_nearest(F.col("mix"), before) != F.col("mission"), F.col("baskets")).otherwise(0)
-        distance = F.array_min(_distances(F.col("mix"), centres))
-        sums = (mixes.withColumn("mission", _nearest(F.col("mix"), centres))
-                .select("mission", "mix", "baskets", moved.alias("moved"), distance.alias("distance"))
+        found = mixes.withColumn("now", _nearest(F.col("mix"), centres))
+        found = found.withColumn("then", F.col("now") if before is None else _nearest(F.col("mix"), before))
+        moved = F.when(F.col("then.mission") != F.col("now.mission"), F.col("baskets")).otherwise(0)
+        sums = (found.select("now.mission", "now.distance", "mix", "baskets", moved.alias("moved"))
                 .groupBy("mission").agg(
                     F.sum("baskets").alias("baskets"), F.sum("moved").alias("moved"),
                     F.max(F.struct("distance", "mix")).alias("farthest"),
@@ -86,7 +87,7 @@ def shopping_missions(fact: DataFrame, departments: DataFrame, profile_path: str
     baskets = basket_mixes(fact, ids).checkpoint()
     mixes = baskets.groupBy("mix").agg(F.count(F.lit(1)).alias("baskets")).checkpoint()
     centres = mission_centres(mixes, k)
-    mission = _nearest(F.col("mix"), centres) if centres else F.lit(None).cast("int")
+    mission = _nearest(F.col("mix"), centres)["mission"] if centres else F.lit(None).cast("int")
     named = F.arrays_zip(F.lit(ids).cast("array<long>").alias("department_id"), F.col("mix").alias("share"))
     (mixes.select(mission.alias("mission"), "baskets", F.explode(named).alias("part"))
      .groupBy("mission", F.col("part.department_id").alias("department_id"))

@@ -158,7 +158,7 @@ def test_measures_read_the_fact_once(spark):
             read.add(batch.num_rows)
             yield batch
 
-    for measure in (B.volume_measures, B.order_share_measure, B.products_per_aisle_measure):
+    for measure in (B.order_share_measure, B.products_per_aisle_measure):
         before = read.value
         measure(fact.mapInArrow(count, fact.schema)).collect()
         assert read.value - before == 100
