@@ -3,8 +3,11 @@
 Each product that a customer has bought before becomes one row of features: how often and how lately
 the customer bought it, and how readily customers in general buy it again. All of them come from prior
 orders alone. A logistic regression, fitted by Spark on the customers whose latest basket may be learnt
-from, turns them into probabilities. Baskets held out for the test are joined after the model is
-fitted, so they can't influence it.
+from, turns them into probabilities. Baskets held out for the test are never among the lessons, so they
+can't influence it.
+
+Lines are put together per order first, and whole orders then move to their customer. There everything
+about a customer is worked out in place, and stored once as small numbers.
 """
 
 from __future__ import annotations
@@ -15,10 +18,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.session import checkpoint_root
+from cartlens.session import stored
 
 FEATURES = ("share", "recent_share", "skipped", "times", "first_ago", "product_share", "product_again", "basket", "history")
 
+#: Up to so many products, their figures are sent to every task instead of moving the candidates.
+MAX_BROADCAST_PRODUCTS = 4_000_000
+
 
 def latest_orders(orders: DataFrame) -> DataFrame:
     """``order_id``, ``user_id`` and ``known`` (whether its basket is delivered) of every latest order of
@@ -28,30 +34,54 @@ def latest_orders(orders: DataFrame) -> DataFrame:
             .where(F.col("user_id").isNotNull()))
 
 
-def history_features(orders: DataFrame, prior: DataFrame) -> DataFrame:
-    """One row per customer and product of its prior orders, with ``FEATURES``."""
+def baskets_of(lines: DataFrame) -> DataFrame:
+    """Per order its distinct ``products``, and how ``many`` they are, a missing id being one more."""
+    return (lines.groupBy("order_id").agg(F.collect_set("product_id").alias("products"),
+                                          F.bool_or(F.col("product_id").isNull()).cast("int").alias("missing"))
+            .select("order_id", "products", (F.size("products") + F.col("missing")).alias("many")))
+
+
+def candidates(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
+    """One row per customer, product of its prior orders and latest order, with the counts that the
+    features are made of and whether the latest basket holds the product (``found``).
+
+    ``nth`` numbers a customer's latest orders; customers without one have a single row per product."""
     visits = (orders.where((F.col("eval_set") == "prior") & F.col("user_id").isNotNull())
               .groupBy("order_id", "user_id").agg(F.max("order_number").alias("at")))
-    bought = prior.select("order_id", "product_id").distinct().join(visits.hint("merge"), "order_id")
-    # A customer's totals need its orders alone, not their lines.
-    ranked = visits.withColumn("back", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("at"), "order_id")))
-    totals = ranked.groupBy("user_id").agg(F.count("*").alias("orders"), F.max("at").alias("last"),
-                                           F.max(F.when(F.col("back") == 5, F.col("at"))).alias("fifth"))
-    pairs = (bought.join(totals, "user_id").groupBy("user_id", "product_id")
+    customer = Window.partitionBy("user_id")
+    history = (visits.join(baskets_of(prior).hint("merge"), "order_id", "left")
+               .withColumn("back", F.row_number().over(customer.orderBy(F.desc("at"), "order_id")))
+               .select("user_id", "at", "products", F.count("*").over(customer).alias("orders"),
+                       F.max("at").over(customer).alias("last"), F.sum("many").over(customer).alias("lines"),
+                       F.max(F.when(F.col("back") == 5, F.col("at"))).over(customer).alias("fifth")))
+    pairs = (history.withColumn("product_id", F.explode("products"))
+             .groupBy("user_id", "product_id", "orders", "last", "lines")
              .agg(F.count("*").alias("n"), F.max("at").alias("newest"), F.min("at").alias("oldest"),
-                  F.count_if(F.col("at") >= F.coalesce("fifth", F.lit(0))).alias("recent"),
-                  F.first("orders").alias("orders"), F.first("last").alias("last")))
-    products = pairs.groupBy("product_id").agg(
-        F.log1p(F.count("*")).alias("product_share"), F.avg(F.col("n") / F.col("orders")).alias("product_again"))
-    baskets = pairs.groupBy("user_id").agg((F.sum("n") / F.first("orders")).alias("basket"))
-    return (pairs.join(products, "product_id").join(baskets, "user_id").select(
-        "user_id", "product_id",
+                  F.count_if(F.col("at") >= F.coalesce("fifth", F.lit(0))).alias("recent")))
+    latest = (latest_orders(orders).join(baskets_of(train).select("order_id", "products"), "order_id", "left")
+              .withColumn("nth", F.row_number().over(customer.orderBy("order_id"))))
+    return (pairs.join(latest.hint("shuffle_hash"), "user_id", "left")
+            .withColumn("found", F.coalesce(F.array_contains("products", F.col("product_id")), F.lit(False)).cast("int"))
+            .drop("products"))
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """The :func:`candidates` of latest orders with ``FEATURES``."""
+    products = rows.where("nth is null or nth = 1").groupBy("product_id").agg(
+        F.log1p(F.count("*")).alias("product_share"),
+        F.avg(F.col("n") / F.col("orders")).alias("product_again"))
+    products = stored(products, "product-figures")
+    if products.count() <= MAX_BROADCAST_PRODUCTS:
+        products = F.broadcast(products)
+    return rows.where("nth is not null").join(products, "product_id").select(
+        "order_id", "user_id", "product_id", "known", "found",
         (F.col("n") / F.col("orders")).alias("share"),
         (F.col("recent") / F.least("orders", F.lit(5))).alias("recent_share"),
         F.log1p(F.greatest(F.col("last") - F.col("newest"), F.lit(0))).alias("skipped"),
         F.log1p("n").alias("times"),
         F.log1p(F.greatest(F.col("last") - F.col("oldest"), F.lit(0))).alias("first_ago"),
-        "product_share", "product_again", F.log1p("basket").alias("basket"), F.log1p("orders").alias("history")))
+        "product_share", "product_again", F.log1p(F.col("lines") / F.col("orders")).alias("basket"),
+        F.log1p("orders").alias("history"))
 
 
 def next_basket_prediction(orders: DataFrame, prior: DataFrame, train: DataFrame, folds: int = 5) -> DataFrame:
@@ -61,20 +91,16 @@ def next_basket_prediction(orders: DataFrame, prior: DataFrame, train: DataFrame
 
     Repeated rows add nothing. Without baskets to learn from, a product's share of the customer's
     orders stands for the probability."""
-    checkpoint_root(orders.sparkSession)
-    latest = latest_orders(orders)
+    rows = stored(candidates(orders, prior, train), "basket-candidates")
     held_out = F.col("known") & (F.col("user_id") % folds == 0)
-    rows = latest.withColumn("held_out", held_out).join(history_features(orders, prior), "user_id").checkpoint()
-    baskets = train.select("order_id", "product_id").distinct().withColumn("found", F.lit(1))
-    bought = lambda df: df.join(baskets, ["order_id", "product_id"], "left").withColumn("bought", F.coalesce("found", F.lit(0)))
-
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    lessons = bought(rows.where("known and not held_out")).select(*FEATURES, "bought").checkpoint()
-    asked = rows.where("held_out or not known")
-    if lessons.select("bought").distinct().count() == 2:
-        model = LogisticRegression(labelCol="bought", regParam=1e-4, maxIter=50).fit(vectors.transform(lessons))
-        scored = model.transform(vectors.transform(asked)).withColumn("probability", vector_to_array("probability")[1])
+    rated = with_features(rows)
+    lesson, asked = F.col("known") & ~held_out, held_out | ~F.col("known")
+    if rows.where(lesson).select("found").distinct().count() == 2:
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        model = LogisticRegression(labelCol="found", regParam=1e-4, maxIter=50).fit(
+            vectors.transform(rated.where(lesson)).select("features", "found"))
+        scored = (model.transform(vectors.transform(rated.where(asked)))
+                  .withColumn("probability", vector_to_array("probability")[1]))
     else:
-        scored = asked.withColumn("probability", F.col("share"))
-    return bought(scored).select("order_id", "product_id", F.when(F.col("held_out"), F.col("bought")).cast("int").alias("bought"),
-                                 "probability")
+        scored = rated.where(asked).withColumn("probability", F.col("share"))
+    return scored.select("order_id", "product_id", F.when(held_out, F.col("found")).alias("bought"), "probability")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,6 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the shared checkpoint folder and read it back.
+
+    Cuts the lineage as a checkpoint does, in a fraction of its space, and readers fetch only the columns
+    they use."""
+    path = f"{checkpoint_root(df.sparkSession)}/cartlens/stored/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(master: str | None = None, app_name: str = "cartlens") -> SparkSession:
     """A session with adaptive execution on (runtime re-planning, partition coalescing and
     skew-join splitting), stream state in RocksDB rather than in memory, and checkpoints removed once

@@ -113,6 +113,12 @@ def test_next_basket_learns_and_keeps_held_out_baskets_apart(spark, sf001):
     rows.unpersist()
 
 
+def test_next_basket_moves_no_candidates_once_they_are_stored(spark, sf001):
+    tables = jobs.read_staging(spark, sf001)
+    rows = next_basket_prediction(tables.orders, tables.prior, tables.train)
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_next_basket_of_odd_rows(spark):
     orders = [(1, 5, "prior", 1, 0, 1, None), (1, 5, "prior", 1, 0, 1, None), (2, 5, "train", 2, 0, 1, 3.0), (2, 5, "test", 2, 0, 1, 3.0),
               (3, 6, "prior", 1, 0, 1, None), (4, 6, "test", 2, 0, 1, 3.0), (5, None, "prior", 1, 0, 1, None), (6, None, "test", 2, 0, 1, 1.0),
