@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.functions.keys import join_on_keys
-from cartlens.operators.model import LINE_COLUMNS, dim_product
+from cartlens.operators.model import catalogue_is_small, dim_product, fact_order_lines, order_lines_union
 from cartlens.sources import schemas as S
 from cartlens.sources.csv_files import (delivery_file_name, data_lines, number_lines, parse_delivery,
                                        split_fields, stored_schema, empty_table)
@@ -123,14 +123,6 @@ def stream_order_ingest_dedup(orders_stream: DataFrame, target: str, checkpoint:
 
 # Department KPIs over arriving lines -------------------------------------------------------------
 
-def _department_facts(lines: DataFrame, orders: DataFrame, products_dim: DataFrame) -> DataFrame:
-    """Arriving lines joined to the static orders and product dimension (stream-static joins)."""
-    order_cols = orders.select("order_id")
-    return (lines.join(products_dim.select("product_id", "department"), "product_id")
-            .join(order_cols, "order_id")
-            .select("department", "order_id", "reordered"))
-
-
 def _replace_result(path: str):
     """Write each batch's whole result to a folder of its own, so that the last good one stays readable."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -138,49 +130,65 @@ def _replace_result(path: str):
     return write
 
 
+def _done_batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the batches whose write below ``path`` is complete."""
+    done = matching_paths(spark, f"{path.rstrip('/')}/batch=*/_SUCCESS")
+    return [int(p.rsplit("/", 2)[1].rsplit("=", 1)[1]) for p in done]
+
+
 def latest_result(spark: SparkSession, path: str) -> DataFrame:
     """The result of the last batch whose write is complete. Older ones may be deleted at any time."""
-    done = [p.rsplit("/", 1)[0] for p in matching_paths(spark, f"{path.rstrip('/')}/batch=*/_SUCCESS")]
+    done = _done_batches(spark, path)
     if not done:
         raise FileNotFoundError(f"no batch has been written to {path} yet")
-    return spark.read.parquet(max(done, key=lambda folder: int(folder.rsplit("=", 1)[1])))
+    return spark.read.parquet(f"{path.rstrip('/')}/batch={max(done)}")
+
+
+def _add_to_department_kpis(orders: DataFrame, products_dim: DataFrame, small_catalogue: bool, path: str):
+    """Join a batch of lines to its orders and products, store which departments its orders bought from,
+    and add the batch to the result of the batches before it."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        baskets = (fact_order_lines(batch, orders, products_dim, small_catalogue).groupBy("department", "order_id")
+                   .agg(F.count(F.lit(1)).alias("items_sold"), F.count_if(F.col("reordered") == 1).alias("reordered_lines")))
+        # A batch replayed after a stop sees only what came before it.
+        earlier = [f"{path}/baskets/batch={n}" for n in _done_batches(spark, f"{path}/baskets") if n < batch_id]
+        if earlier:
+            known = (spark.read.parquet(*earlier).where("new").select("department", "order_id").withColumn("known", F.lit(True)))
+            baskets = join_on_keys(baskets, known, ["order_id", "department"], "left").withColumn("new", F.col("known").isNull()).drop("known")
+        else:
+            baskets = baskets.withColumn("new", F.lit(True))
+        baskets.write.mode("overwrite").parquet(f"{path}/baskets/batch={batch_id}")
+        counts = spark.read.schema(baskets.schema).parquet(f"{path}/baskets/batch={batch_id}").groupBy("department").agg(
+            F.sum("items_sold").alias("items_sold"), F.count_if("new").alias("orders"),
+            F.sum("reordered_lines").alias("reordered_lines"))
+        before = [n for n in _done_batches(spark, f"{path}/kpis") if n < batch_id]
+        if before:
+            counts = (counts.unionByName(spark.read.parquet(f"{path}/kpis/batch={max(before)}")).groupBy("department")
+                      .agg(*[F.sum(c).alias(c) for c in ("items_sold", "orders", "reordered_lines")]))
+        _replace_result(f"{path}/kpis")(counts.coalesce(1), batch_id)
+    return write
 
 
 def stream_department_kpis(prior_stream: DataFrame, train_stream: DataFrame, orders: DataFrame,
                            products: DataFrame, aisles: DataFrame, departments: DataFrame,
-                           target: str, checkpoint: str, available_now: bool = True) -> list:
+                           target: str, checkpoint: str, available_now: bool = True):
     """Keep per-department ``items_sold``, ``orders`` and ``reordered_lines`` up to date.
 
-    Two stateful queries share the joined line stream: one sums lines and reorders per
-    department (a tiny state); the other keeps each (department, order) pair once with
-    ``dropDuplicates`` (state spread by order id) and counts the pairs per department. Each
-    writes its complete, small result table on every batch. Returns the two running queries
-    (already finished with ``available_now``).
+    Every batch of lines is read and joined once. It adds its sums to the small result table, a complete
+    one per batch. So that an order whose lines come in several batches counts once, the (department, order)
+    pairs seen are kept as Parquet files in ``target``, not in the memory of the tasks. Those files are part of the
+    progress: keep them with ``checkpoint``. Returns the running query (already finished with ``available_now``).
     """
-    out, ck = target.rstrip("/"), checkpoint.rstrip("/")
-    lines = prior_stream.select(*LINE_COLUMNS).unionByName(train_stream.select(*LINE_COLUMNS))
-    facts = _department_facts(lines, orders, dim_product(products, aisles, departments))
-    volume = facts.groupBy("department").agg(
-        F.count(F.lit(1)).alias("items_sold"),
-        F.count_if(F.col("reordered") == 1).alias("reordered_lines"))
-    baskets = (facts.select("department", "order_id").dropDuplicates(["department", "order_id"])
-               .groupBy("department").agg(F.count(F.lit(1)).alias("orders")))
-    return [
-        _run(volume.writeStream.outputMode("complete").foreachBatch(_replace_result(f"{out}/volume"))
-             .option("checkpointLocation", f"{ck}/volume"), available_now),
-        _run(baskets.writeStream.outputMode("complete").foreachBatch(_replace_result(f"{out}/baskets"))
-             .option("checkpointLocation", f"{ck}/baskets"), available_now),
-    ]
+    lines = order_lines_union(prior_stream, train_stream)
+    add = _add_to_department_kpis(orders, dim_product(products, aisles, departments), catalogue_is_small(products),
+                                  target.rstrip("/"))
+    return _run(lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), available_now)
 
 
 def department_kpis_result(spark: SparkSession, target: str) -> DataFrame:
     """The current per-department result of :func:`stream_department_kpis`."""
-    out = target.rstrip("/")
-    volume = latest_result(spark, f"{out}/volume")
-    baskets = latest_result(spark, f"{out}/baskets")
-    return join_on_keys(volume, baskets, ["department"], "left").select(
-        "department", "items_sold", F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
-        "reordered_lines")
+    return latest_result(spark, f"{target.rstrip('/')}/kpis").select("department", "items_sold", "orders", "reordered_lines")
 
 
 # Hourly run statistics ------------------------------------------------------------------------------

@@ -290,3 +290,12 @@ def test_result_stays_readable_while_the_next_is_written(spark, scratch):
     with pytest.raises(Exception, match="stopped midway"):
         write(failing, 11)
     assert ST.latest_result(spark, f"{scratch}/r").count() == 10
+
+
+def test_department_stream_keeps_no_orders_in_task_memory(spark, sf001, scratch):
+    s = read_staging(spark, sf001)
+    ST.stream_department_kpis(ST.table_stream(spark, sf001, "order_lines_prior", S.ORDER_LINES),
+                              ST.table_stream(spark, sf001, "order_lines_train", S.ORDER_LINES),
+                              s.orders, s.products, s.aisles, s.departments, f"{scratch}/d", f"{scratch}/ck")
+    assert os.path.isdir(f"{scratch}/ck/commits")
+    assert "state" not in {name for _, folders, _ in os.walk(f"{scratch}/ck") for name in folders}
