@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cartlens.operators import kpis as K
+from cartlens.operators import model as M
 from cartlens.operators import quality as Q
 from cartlens.operators.ranking import global_ntiles
 from cartlens.plans import jobs
@@ -60,3 +61,10 @@ def test_department_kpis_count_orders_in_place(spark, sf001):
     plan = plan_of(jobs.kpi_by_department(spark, sf001))
     assert "Expand" not in plan
     assert plan.count("SortMergeJoin [order_id") == plan.count("Window [row_number")
+
+
+def test_order_join_gets_more_parts_as_lines_grow(spark, sf001, monkeypatch):
+    rows = jobs.fact_order_lines(spark, sf001).count()
+    monkeypatch.setattr(M, "LINE_BYTES_PER_TASK", M.stored_bytes(jobs.load_model(spark, sf001).lines) // 40)
+    fact = jobs.fact_order_lines(spark, sf001)
+    assert fact.rdd.getNumPartitions() >= 40 and fact.count() == rows
