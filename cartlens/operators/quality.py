@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.model import Model
+from cartlens.operators.model import Model, dealt_by_order
 
 CHECK_NAMES = (
     "chk_orders_grain_unique",
@@ -159,7 +159,8 @@ def orphan_lines(model: Model) -> DataFrame:
     """Lines the fact drops: those with an unknown order and those with an unknown product
     (no product row, or a product whose aisle or department is unknown)."""
     lines = model.lines.select("order_id", "product_id")
-    missing_order = lines.join(model.staging.orders.select("order_id"), "order_id", "left_anti")
+    dealt, orders = dealt_by_order(lines, model.staging.orders.select("order_id"))
+    missing_order = dealt.join(orders, "order_id", "left_anti")
     # The catalogue side is broadcast when small, so lines are never shuffled by product (one
     # product can hold a tenth of all lines).
     known = model.dim_product.select("product_id")

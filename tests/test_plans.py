@@ -68,3 +68,10 @@ def test_order_join_gets_more_parts_as_lines_grow(spark, sf001, monkeypatch):
     monkeypatch.setattr(M, "LINE_BYTES_PER_TASK", M.stored_bytes(jobs.load_model(spark, sf001).lines) // 40)
     fact = jobs.fact_order_lines(spark, sf001)
     assert fact.rdd.getNumPartitions() >= 40 and fact.count() == rows
+
+
+def test_orphan_lines_get_more_parts_as_lines_grow(spark, sf001, monkeypatch):
+    before = sorted(jobs.orphan_lines(spark, sf001).collect())
+    monkeypatch.setattr(M, "LINE_BYTES_PER_TASK", M.stored_bytes(jobs.load_model(spark, sf001).lines) // 40)
+    orphans = jobs.orphan_lines(spark, sf001)
+    assert "REPARTITION_BY_NUM" in plan_of(orphans) and sorted(orphans.collect()) == before
