@@ -7,6 +7,7 @@ rerun (or a run after a failed one) leaves the same tables.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +19,7 @@ from cartlens.operators import customers as C
 from cartlens.operators import kpis as K
 from cartlens.operators import quality as Q
 from cartlens.operators import repurchase as R
-from cartlens.operators.model import Model
+from cartlens.operators.model import Model, order_parts
 from cartlens.operators.quality import row_counts
 from cartlens.sources.tables import staging_from_dict
 
@@ -28,17 +29,30 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_by_order(df: DataFrame, path: str, parts: int) -> DataFrame:
+    """Write ``df`` as Parquet in ``parts`` buckets by ``order_id`` and read it back as such, so that steps per
+    order need no shuffle. The table's name is only needed to read the buckets and is given up again."""
+    spark = df.sparkSession
+    name = f"cartlens_{uuid.uuid4().hex}"
+    (df.write.mode("overwrite").bucketBy(parts, "order_id").option("path", path).option("compression", "zstd")
+     .format("parquet").saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay: the table is external
+    return stored
+
+
 def materialize_model(model: Model, target: str) -> dict[str, DataFrame]:
     """Write dim_product, dim_time, fact_order_lines and dim_customer under ``target``, each
     replacing its earlier version, and return the stored tables read back.
 
-    The customer dimension is computed from the stored fact, so the fact's joins run once.
+    The customer dimension is computed from the stored fact, so the fact's joins run once. The fact is
+    stored by order, so no line is shuffled for it again.
     """
     root = target.rstrip("/")
     stored = {
         "dim_product": _write_parquet(model.dim_product, f"{root}/dim_product"),
         "dim_time": _write_parquet(model.dim_time, f"{root}/dim_time"),
-        "fact_order_lines": _write_parquet(model.fact, f"{root}/fact_order_lines"),
+        "fact_order_lines": _write_by_order(model.fact, f"{root}/fact_order_lines", order_parts(model.lines)),
     }
     from cartlens.operators.model import dim_customer
     stored["dim_customer"] = _write_parquet(dim_customer(stored["fact_order_lines"]),

@@ -299,3 +299,10 @@ def test_department_stream_keeps_no_orders_in_task_memory(spark, sf001, scratch)
                               s.orders, s.products, s.aisles, s.departments, f"{scratch}/d", f"{scratch}/ck")
     assert os.path.isdir(f"{scratch}/ck/commits")
     assert "state" not in {name for _, folders, _ in os.walk(f"{scratch}/ck") for name in folders}
+
+
+def test_stored_fact_needs_no_shuffle_per_order(spark, example, scratch):
+    stored = sinks.materialize_model(Model(read_staging(spark, example)), f"{scratch}/m")
+    baskets = stored["fact_order_lines"].groupBy("order_id").count()
+    assert "Exchange" not in baskets._jdf.queryExecution().executedPlan().toString()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("cartlens_")]
