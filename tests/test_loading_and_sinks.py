@@ -306,3 +306,13 @@ def test_stored_fact_needs_no_shuffle_per_order(spark, example, scratch):
     baskets = stored["fact_order_lines"].groupBy("order_id").count()
     assert "Exchange" not in baskets._jdf.queryExecution().executedPlan().toString()
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("cartlens_")]
+
+
+def test_names_join_after_lines_are_clustered(spark, scratch, tmp_path):
+    data = worked_example.tables()
+    data["products"].append(data["products"][1])  # made up: a product delivered twice doubles its lines once
+    model = Model(read_staging(spark, worked_example.write(str(tmp_path / "twice"), data)))
+    assert not {"product_name", "aisle", "department"} & set(model.unnamed_fact.columns)
+    stored = sinks.clustered_fact_write(model.unnamed_fact, f"{scratch}/c", products_dim=model.dim_product)
+    want = sorted(map(repr, map(tuple, model.fact.collect())))
+    assert sorted(map(repr, map(tuple, stored.select(*model.fact.columns).collect()))) == want
