@@ -316,3 +316,9 @@ def test_names_join_after_lines_are_clustered(spark, scratch, tmp_path):
     stored = sinks.clustered_fact_write(model.unnamed_fact, f"{scratch}/c", products_dim=model.dim_product)
     want = sorted(map(repr, map(tuple, model.fact.collect())))
     assert sorted(map(repr, map(tuple, stored.select(*model.fact.columns).collect()))) == want
+
+
+def test_exports_by_product_name_share_their_sums(spark, example, scratch):
+    exports = sinks.export_tables(sinks.stored_model(Model(read_staging(spark, example)), f"{scratch}/m"))
+    for name in ("kpi_top_products", "reorder_top_products"):
+        assert "FileScan" not in exports[name]._jdf.queryExecution().executedPlan().toString()
