@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,20 +17,32 @@ MAX_MISPLACED = 0.002
 
 def basket_mixes(fact: DataFrame, departments: list[int]) -> DataFrame:
     """Per order its ``mix``: which share of its distinct products lies in each of ``departments``."""
-    held = fact.groupBy("order_id").agg(F.collect_set(F.struct("product_id", "department_id")).alias("held"))
-    shares = F.transform(F.lit(departments).cast("array<long>"), lambda d: F.size(
-        F.filter("held", lambda line: line["department_id"] == d)) / F.size("held"))
-    return held.select("order_id", shares.alias("mix"))
+    held = fact.select("order_id", "product_id", "department_id").distinct().groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("products"),
+        *[F.count_if(F.col("department_id") == d).alias(f"held_{i}") for i, d in enumerate(departments)])
+    shares = F.array(*[F.col(f"held_{i}") / F.col("products") for i in range(len(departments))])
+    return held.select("order_id", shares.cast("array<double>").alias("mix"))
 
 
 def _nearest(mix: Column, centres: list[list[float]]) -> Column:
     """Squared ``distance`` to the nearest centre and its number from 1 (``mission``), the first of equally
     near ones."""
-    def distance(centre):
-        return reduce(add, [(mix[i] - F.lit(x)) * (mix[i] - F.lit(x)) for i, x in enumerate(centre)])
+    points = np.array(centres, dtype=float)
+
+    @F.arrow_udf("distance double, mission int")
+    def nearest(mixes: pa.Array) -> pa.Array:
+        shares = mixes.flatten().to_numpy(zero_copy_only=False).reshape(len(mixes), points.shape[1])
+        distances = np.zeros((len(mixes), len(points)))
+        for i in range(points.shape[1]):  # added up in one order, so equal mixes have equal distances
+            distances += (shares[:, i, None] - points[:, i]) ** 2
+        return pa.StructArray.from_arrays(
+            [pa.array(distances.min(axis=1)), pa.array(distances.argmin(axis=1) + 1, pa.int32())], ["distance", "mission"])
+
+    return nearest(mix)
 
-    return F.array_min(F.array(*[F.struct(distance(c).alias("distance"), F.lit(n).alias("mission"))
-                                 for n, c in enumerate(centres, 1)]))
+
+def _share_sums(width: int) -> list[Column]:
+    return [F.sum(F.col("mix")[i] * F.col("baskets")).alias(f"share_{i}") for i in range(width)]
 
 
 def mission_centres(mixes: DataFrame, k: int) -> list[list[float]]:
@@ -58,7 +69,7 @@ def mission_centres(mixes: DataFrame, k: int) -> list[list[float]]:
                 .groupBy("mission").agg(
                     F.sum("baskets").alias("baskets"), F.sum("moved").alias("moved"),
                     F.max(F.struct("distance", "mix")).alias("farthest"),
-                    *[F.sum(F.col("mix")[i] * F.col("baskets")).alias(f"share_{i}") for i in range(width)]).collect())
+                    *_share_sums(width)).collect())
         if before is not None and sum(r["moved"] for r in sums) <= MAX_MISPLACED * total:
             return before
         means = [[r[f"share_{i}"] / r["baskets"] for i in range(width)] for r in sums]
@@ -72,6 +83,16 @@ def mission_centres(mixes: DataFrame, k: int) -> list[list[float]]:
         centres = means
 
 
+def mission_profiles(mixes: DataFrame, mission: Column, departments: list[int]) -> DataFrame:
+    """Per mission and department the mission's ``baskets`` and the department's mean ``share``. Mixes are added
+    up per mission first, so only as many rows as there are missions are spread over departments."""
+    sums = mixes.select(mission.alias("mission"), "mix", "baskets").groupBy("mission").agg(
+        F.sum("baskets").alias("baskets"), *_share_sums(len(departments)))
+    means = F.array(*[F.struct(F.lit(d).cast("long").alias("department_id"), (F.col(f"share_{i}") / F.col("baskets")).alias("share"))
+                      for i, d in enumerate(departments)]).cast("array<struct<department_id:long,share:double>>")
+    return sums.select("mission", "baskets", F.inline(means)).select("mission", "department_id", "baskets", "share")
+
+
 def shopping_missions(fact: DataFrame, departments: DataFrame, profile_path: str, k: int = 6) -> DataFrame:
     """Put every basket into one of ``k`` missions by its mix of departments: ``order_id, mission``.
 
@@ -88,9 +109,5 @@ def shopping_missions(fact: DataFrame, departments: DataFrame, profile_path: str
     mixes = baskets.groupBy("mix").agg(F.count(F.lit(1)).alias("baskets")).checkpoint()
     centres = mission_centres(mixes, k)
     mission = _nearest(F.col("mix"), centres)["mission"] if centres else F.lit(None).cast("int")
-    named = F.arrays_zip(F.lit(ids).cast("array<long>").alias("department_id"), F.col("mix").alias("share"))
-    (mixes.select(mission.alias("mission"), "baskets", F.explode(named).alias("part"))
-     .groupBy("mission", F.col("part.department_id").alias("department_id"))
-     .agg(F.sum("baskets").alias("baskets"), (F.sum(F.col("part.share") * F.col("baskets")) / F.sum("baskets")).alias("share"))
-     .write.mode("overwrite").parquet(profile_path))
+    mission_profiles(mixes, mission, ids).write.mode("overwrite").parquet(profile_path)
     return baskets.select("order_id", mission.alias("mission"))

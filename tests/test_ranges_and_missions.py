@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import measures as B
 from cartlens.operators import model as M
 from cartlens.operators.core_range import core_range_selection
-from cartlens.operators.missions import shopping_missions
+from cartlens.operators.missions import mission_profiles, shopping_missions
 from cartlens.operators.quality import quality_checks
 from cartlens.plans import jobs, product_history, quarantine
 from cartlens.sources.tables import staging_from_dict
@@ -80,6 +80,14 @@ def test_few_mixes_are_missions_of_their_own(spark, scratch):
     assert mission_rows(spark, {}, f"{scratch}/none", 6) == {}
 
 
+def test_mixes_are_added_up_before_they_are_spread_over_departments(spark):
+    mixes = spark.createDataFrame([([0.5, 0.5], 3), ([1.0, 0.0], 1), ([0.0, 1.0], 2)], "mix array<double>, baskets long")
+    profiles = mission_profiles(mixes, F.when(F.col("mix")[0] > 0, 1).otherwise(2), [4, 7])
+    assert sorted(map(tuple, profiles.collect())) == [(1, 4, 4, 0.625), (1, 7, 4, 0.375), (2, 4, 2, 0.0), (2, 7, 2, 1.0)]
+    plan = profiles._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
+
+
 def test_product_versions_and_their_orders(spark, scratch):
     for drop in DROPS:
         deliver(f"{scratch}/drops", drop)
