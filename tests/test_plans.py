@@ -75,3 +75,10 @@ def test_orphan_lines_get_more_parts_as_lines_grow(spark, sf001, monkeypatch):
     monkeypatch.setattr(M, "LINE_BYTES_PER_TASK", M.stored_bytes(jobs.load_model(spark, sf001).lines) // 40)
     orphans = jobs.orphan_lines(spark, sf001)
     assert "REPARTITION_BY_NUM" in plan_of(orphans) and sorted(orphans.collect()) == before
+
+
+def test_order_offsets_get_more_parts_as_orders_grow(spark, sf001, monkeypatch):
+    before = jobs.second_order_rate(spark, sf001).collect()
+    monkeypatch.setattr(M, "LINE_BYTES_PER_TASK", M.stored_bytes(jobs.read_staging(spark, sf001).orders) // 40)
+    rate = jobs.second_order_rate(spark, sf001)
+    assert "REPARTITION_BY_NUM" in plan_of(rate) and rate.collect() == before
