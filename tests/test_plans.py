@@ -1,6 +1,7 @@
 """The physical plans keep the shape the reports rely on at scale."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -82,3 +83,8 @@ def test_order_offsets_get_more_parts_as_orders_grow(spark, sf001, monkeypatch):
     monkeypatch.setattr(M, "LINE_BYTES_PER_TASK", M.stored_bytes(jobs.read_staging(spark, sf001).orders) // 40)
     rate = jobs.second_order_rate(spark, sf001)
     assert "REPARTITION_BY_NUM" in plan_of(rate) and rate.collect() == before
+
+
+def test_repurchases_move_lines_to_their_customer_once(spark, sf001):
+    plan = plan_of(jobs.product_repurchase_cycle(spark, sf001))
+    assert not re.search(r"hashpartitioning\([^)]*user_id[^)]*product_id", plan)
