@@ -75,10 +75,10 @@ def set_marks(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(build, "id long, size long, signature binary")
 
 
-def restrict(texts: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def restrict(texts: DataFrame, ids: DataFrame, how: str, key: str = "id") -> DataFrame:
     """Keep the texts that are (``left_semi``) or aren't (``left_anti``) among ``ids``. The ids
     are broadcast if they are few enough, so that texts needn't move; else both sides do."""
-    return texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "id", how)
+    return texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, key, how)
 
 
 def shingle_counters(texts: DataFrame, width: int, total: int) -> np.ndarray:
@@ -215,9 +215,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     probes = lists.withColumn("home", F.col("band")).withColumn("band", F.explode(F.array("band", next_band)))
     probes = probes.where("band is not null")
     # Pairs across the groups of a crowded list would be many. Further leaders, one for each list at a
-    # time, first join what belongs together.
+    # time, first join what belongs together. Most lists are short, so the crowded ones are set apart once.
+    long_lists = probes.groupBy("token", "band").count().where(F.col("count") > CROWDED).select("token", "band")
+    crowded = stored(probes.join(long_lists, ["token", "band"]), "crowded-lists")
     for turn in range(MORE_LEADERS):
-        next_pairs = stored(further_leader_pairs(probes, groups, turn, percent).distinct().join(
+        next_pairs = stored(further_leader_pairs(crowded, groups, turn, percent).distinct().join(
             near, ["a", "b"], "left_anti"), "further-leader-pairs")
         if not next_pairs.limit(1).count():
             break
@@ -248,14 +250,13 @@ def with_roots(lists: DataFrame, groups: DataFrame) -> DataFrame:
 
 def further_leader_pairs(lists: DataFrame, groups: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs (a, b), larger id first, of a new leader with all members of other groups, for each
-    crowded list with several groups. The leader is a member of the list's largest group, another one
+    of the crowded ``lists`` with several groups. The leader is a member of the list's largest group, another one
     every ``turn``, so that what belongs to that group soon finds a partner there."""
     grouped = with_roots(lists, groups)
     member = F.struct(F.xxhash64("id", F.lit(turn)).alias("x"), "id", "size", "position")
     leaders = (grouped.groupBy("token", "band", "root").agg(F.count("*").alias("n"), F.max(member).alias("leader"))
-               .groupBy("token", "band").agg(F.sum("n").alias("n"), F.count("*").alias("groups"),
-                                             F.max(F.struct("n", "leader", "root")).alias("largest"))
-               .where(f"n > {CROWDED} and groups > 1").select("token", "band", "largest.leader", F.col("largest.root").alias("led")))
+               .groupBy("token", "band").agg(F.count("*").alias("groups"), F.max(F.struct("n", "leader", "root")).alias("largest"))
+               .where("groups > 1").select("token", "band", "largest.leader", F.col("largest.root").alias("led")))
     return (grouped.join(leaders, ["token", "band"])
             .where((F.col("root") != F.col("led")) & possible(
                 F.col("size"), F.col("position"), F.col("leader.size"), F.col("leader.position"), percent))

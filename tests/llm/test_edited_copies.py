@@ -36,3 +36,17 @@ def test_copies_meet_through_their_source(spark, monkeypatch):
     got = set_join.near_duplicate_groups(docs, 5, 80)
     assert {r["doc_id"]: r["component_id"] for r in got.collect()} == want
     assert len(set(want.values())) == 6 and compared[0].agg(F.count("*")).first()[0] <= 60
+
+
+def test_further_leaders_read_crowded_lists_only(spark, monkeypatch):
+    common = [f"w{k}" for k in range(40)]
+    crowd = [" ".join([*common, *(f"own{k}n{j}" for j in range(30))]) for k in range(20)]
+    pairs = [f"{' '.join(f'pair{k}n{j}' for j in range(30))} end{side}" for k in range(10) for side in "ab"]
+    docs = spark.createDataFrame([*enumerate(crowd + pairs)], "doc_id long, text string")
+    read = []
+    leaders = set_join.further_leader_pairs
+    monkeypatch.setattr(set_join, "further_leader_pairs", lambda lists, *a: read.append(lists) or leaders(lists, *a))
+    groups = {r["doc_id"]: r["component_id"] for r in set_join.near_duplicate_groups(docs, 5, 80).collect()}
+    assert groups == {k: k if k < 20 else k - k % 2 for k in range(40)}
+    members = read[0].groupBy("token", "band").count()
+    assert members.where(F.col("count") <= set_join.CROWDED).count() == 0
