@@ -35,8 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     members = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id")
                      .join(rows.select("row_key", "doc_id"), "row_key"), "group-members")
     first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
-    dropped = members.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key")
-    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
+    dropped = stored(members.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key"), "dropped-rows")
+    return set_join.restrict(rows, dropped, "left_anti", "row_key").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

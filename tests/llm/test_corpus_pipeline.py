@@ -28,3 +28,16 @@ def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, story), (2, other), (3, None), (None, story)]))
+
+
+def test_texts_stay_in_place_when_copies_are_dropped(spark):
+    rows = [(k, f"text {k % 5} of a few that are written more than once") for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3, 4]
+        assert "hashpartitioning" not in kept._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
